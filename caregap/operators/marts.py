@@ -20,7 +20,7 @@ NON_METRO_CLASSES = ("Rural", "Small Town", "Micropolitan")
 
 
 def _pct_elderly() -> F.Column:
-    pct = ratio(F.col("population_65plus") * F.lit(100), F.col("population_total"))
+    pct = ratio(F.col("population_65plus").cast("double") * 100, F.col("population_total"))
     return round_half_up(pct, 2).cast("decimal(5,2)").alias("pct_elderly")
 
 

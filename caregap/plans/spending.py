@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from caregap.functions.numeric import mean, ratio, round_half_up
 
-FUNDED = F.col("va_spending") > 0
+
+def _funded() -> F.Column:
+    """A state counts as funded when it has positive spending."""
+    return F.col("va_spending") > 0
+
 PER_ELD = "va_spending_per_elderly"
 PROVIDER_GRAIN = ("npi", "provider_name", "state", "zip_code", "ruca_classification")
 
@@ -25,7 +29,7 @@ def _by_name() -> F.Column:
 def spending_per_capita(state_mart: DataFrame, limit: int = 20) -> DataFrame:
     """Funded states with the highest spending per elderly resident."""
     return (
-        state_mart.filter(FUNDED)
+        state_mart.filter(_funded())
         .orderBy(F.col(PER_ELD).desc_nulls_last(), _by_name())
         .limit(limit)
         .select(
@@ -41,7 +45,7 @@ def top_spending_states(state_mart: DataFrame, limit: int = 15) -> DataFrame:
     """Funded states with the largest spending and their competition rank."""
     by_spending = Window.orderBy(F.col("va_spending").desc())
     return (
-        state_mart.filter(FUNDED)
+        state_mart.filter(_funded())
         .withColumn("spending_rank", F.rank().over(by_spending).cast("int"))
         .orderBy(F.col("va_spending").desc(), _by_name())
         .limit(limit)
@@ -81,14 +85,14 @@ def _abbr_of(state_mart: DataFrame, state_dim: DataFrame) -> DataFrame:
 def spending_efficiency(state_mart: DataFrame, utilization: DataFrame,
                         state_dim: DataFrame) -> DataFrame:
     """Funded states: spending per utilization provider and a category."""
-    funded = _abbr_of(state_mart.filter(FUNDED), state_dim)
+    funded = _abbr_of(state_mart.filter(_funded()), state_dim)
     return _efficiency(funded, _providers_per_state(utilization))
 
 
 def spending_efficiency_literal(state_mart: DataFrame,
                                 utilization_literal: DataFrame) -> DataFrame:
     """Spending efficiency matching state name to the provider state text."""
-    funded = state_mart.filter(FUNDED).withColumn("_link", F.col("state_name"))
+    funded = state_mart.filter(_funded()).withColumn("_link", F.col("state_name"))
     return _efficiency(funded, _providers_per_state(utilization_literal))
 
 
@@ -182,13 +186,13 @@ def _beside_medicare(funded: DataFrame, medicare: DataFrame) -> DataFrame:
 def va_vs_medicare(state_mart: DataFrame, provider_mart: DataFrame,
                    state_dim: DataFrame) -> DataFrame:
     """Funded states' spending beside utilization services and mean charge."""
-    funded = _abbr_of(state_mart.filter(FUNDED), state_dim)
+    funded = _abbr_of(state_mart.filter(_funded()), state_dim)
     return _beside_medicare(funded, _medicare_per_state(provider_mart))
 
 
 def va_vs_medicare_literal(state_mart: DataFrame, provider_mart: DataFrame) -> DataFrame:
     """Spending beside utilization, matching state name to provider state text."""
-    funded = state_mart.filter(FUNDED).withColumn("_link", F.col("state_name"))
+    funded = state_mart.filter(_funded()).withColumn("_link", F.col("state_name"))
     return _beside_medicare(funded, _medicare_per_state(provider_mart))
 
 
@@ -197,7 +201,7 @@ def spending_vs_national(state_mart: DataFrame) -> DataFrame:
     national = F.avg(F.col(PER_ELD).cast("double")).over(Window.partitionBy())
     return (
         state_mart.withColumn("_national", national)
-        .filter(FUNDED)
+        .filter(_funded())
         .select(
             "state_name", "total_population", "elderly_population", "va_spending",
             round_half_up(ratio(F.col("elderly_population") * 100, F.col("total_population")), 2)
@@ -234,8 +238,8 @@ def spending_kpis(state_mart: DataFrame, provider_mart: DataFrame) -> DataFrame:
     """Five headline spending and utilization figures as (metric, value, unit)."""
     state_figures = state_mart.agg(
         round_half_up(F.sum("va_spending"), 2).alias("total"),
-        F.count_if(FUNDED).cast("double").alias("funded"),
-        round_half_up(F.avg(F.when(FUNDED, F.col(PER_ELD).cast("double"))), 2).alias("per_eld"),
+        F.count_if(_funded()).cast("double").alias("funded"),
+        round_half_up(F.avg(F.when(_funded(), F.col(PER_ELD).cast("double"))), 2).alias("per_eld"),
     )
     provider_figures = provider_mart.agg(
         F.sum("total_services").cast("double").alias("services"),
@@ -269,7 +273,7 @@ def spending_snapshot(state_mart: DataFrame, limit: int = 10,
                       note: str = SPENDING_NOTE) -> DataFrame:
     """The funded states with the largest spending, with a constant note."""
     return (
-        state_mart.filter(FUNDED)
+        state_mart.filter(_funded())
         .orderBy(F.col("va_spending").desc(), _by_name())
         .limit(limit)
         .select("state_name", "va_spending", "elderly_population", F.lit(note).alias("note"))
@@ -279,7 +283,7 @@ def spending_snapshot(state_mart: DataFrame, limit: int = 10,
 def state_spending(state_mart: DataFrame) -> DataFrame:
     """Every funded state's population and spending, largest spending first."""
     return (
-        state_mart.filter(FUNDED)
+        state_mart.filter(_funded())
         .orderBy(F.col("va_spending").desc(), _by_name())
         .select("state_name", "total_population", "elderly_population", "va_spending",
                 PER_ELD, "counties_with_spending")
