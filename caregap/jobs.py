@@ -10,11 +10,16 @@ session's shared checkpoint location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregap.config import DEFAULT_AS_OF, new_run_folder
 from caregap.operators import marts as M
 from caregap.operators import staging as S
-from caregap.plans import access, network, spending
+from caregap.operators.dedup import latest_lines
+from caregap.operators.geo import nearest_facility
+from caregap.operators.quality import quality_report
+from caregap.plans import access, metrics, network, spending
+from caregap.sources import readers as R
 from caregap.plans import layers as L
 from caregap.sources.feeds import Feeds
 from caregap.sources.writers import export_csv
@@ -335,3 +340,145 @@ def build_marts_layer_job(spark, data_dir):
 def table_row_counts_job(spark, data_dir):
     from caregap.sources.feeds import FEED_NAMES
     return L.table_row_counts(spark, data_dir, FEED_NAMES)
+
+
+# Identifier standardisation over the feeds' distinct raw values ------------------
+
+def normalize_npi_job(spark, data_dir):
+    from caregap.functions.codes import normalize_npi
+    raw = Feeds.from_folder(spark, data_dir).provider_lines.select(
+        F.col("Rndrng_NPI").alias("raw_npi")
+    ).filter(F.col("raw_npi").isNotNull()).distinct()
+    return raw.select("raw_npi", normalize_npi("raw_npi").alias("npi"))
+
+
+def normalize_zip_job(spark, data_dir):
+    from caregap.functions.codes import normalize_zip
+    f = Feeds.from_folder(spark, data_dir)
+    raw = (
+        f.provider_lines.select(F.col("Rndrng_Prvdr_Zip5").alias("raw_zip"))
+        .unionByName(f.ruca_zips.select(F.col("ZIP_CODE").alias("raw_zip")))
+        .unionByName(f.facility_features.select(F.col("attributes.Zip").alias("raw_zip")))
+        .filter(F.col("raw_zip").isNotNull())
+        .distinct()
+    )
+    return raw.select("raw_zip", normalize_zip("raw_zip").alias("zip_code"))
+
+
+def compose_fips_job(spark, data_dir):
+    from caregap.functions.codes import compose_fips
+    pairs = Feeds.from_folder(spark, data_dir).county_population.select(
+        F.col("STATE").alias("state_code"), F.col("COUNTY").alias("county_code")
+    ).distinct()
+    return pairs.select("state_code", "county_code",
+                        compose_fips("state_code", "county_code").alias("fips"))
+
+
+def ruca_category_job(spark, data_dir):
+    from caregap.functions.codes import ruca_category
+    codes = Feeds.from_folder(spark, data_dir).ruca_zips.select(
+        F.col("RUCA1").alias("ruca_code")
+    ).distinct()
+    return codes.select("ruca_code", ruca_category("ruca_code").alias("category"))
+
+
+def ruca_detail_job(spark, data_dir):
+    from caregap.functions.codes import ruca_detail
+    codes = Feeds.from_folder(spark, data_dir).ruca_zips.select(
+        F.col("RUCA1").alias("ruca_code")
+    ).distinct()
+    return codes.select("ruca_code", ruca_detail("ruca_code").alias("label"))
+
+
+# Feed handling ------------------------------------------------------------------
+
+def keep_utilization_columns_job(spark, data_dir):
+    return R.keep_utilization_columns(Feeds.from_folder(spark, data_dir).provider_lines)
+
+
+def read_facility_features_job(spark, data_dir):
+    return R.flatten_facility_features(Feeds.from_folder(spark, data_dir).facility_features, AS_OF)
+
+
+def latest_utilization_lines_job(spark, data_dir):
+    lines = Feeds.from_folder(spark, data_dir).provider_lines
+    return latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",)))
+
+
+def quality_report_job(spark, data_dir):
+    f = Feeds.from_folder(spark, data_dir)
+    return quality_report(f.provider_lines, f.ruca_zips, f.county_population, f.county_spending,
+                          f.facility_features, f.zip_geo, f.state_dim)
+
+
+# Text the analyst types in the ad hoc SQL job: lines per delivered file.
+ADHOC_STATEMENT = (
+    "SELECT source_file, count(*) AS line_count, count(DISTINCT Rndrng_NPI) AS raw_provider_ids "
+    "FROM provider_lines GROUP BY source_file"
+)
+
+
+def adhoc_sql_job(spark, data_dir):
+    from caregap.plans.adhoc import adhoc_sql
+    f = Feeds.from_folder(spark, data_dir)
+    return adhoc_sql(spark, {
+        "provider_lines": f.provider_lines, "ruca_zips": f.ruca_zips,
+        "county_population": f.county_population, "county_spending": f.county_spending,
+        "facility_features": f.facility_features,
+    }, ADHOC_STATEMENT)
+
+
+# Trends, metrics and county measures ---------------------------------------------
+
+def nearest_facility_job(spark, data_dir):
+    c = _Context(spark, data_dir)
+    return nearest_facility(c.feeds.zip_geo, c.staged.facilities)
+
+
+def spending_trend_job(spark, data_dir):
+    return metrics.spending_trend(_Context(spark, data_dir).staged.spending)
+
+
+def access_trend_job(spark, data_dir):
+    c = _Context(spark, data_dir)
+    return metrics.access_trend(c.staged.utilization, c.staged.ruca)
+
+
+def service_diversity_job(spark, data_dir):
+    return metrics.service_diversity(_Context(spark, data_dir).marts.provider)
+
+
+def network_efficiency_job(spark, data_dir):
+    return metrics.network_efficiency(_Context(spark, data_dir).marts.provider)
+
+
+def service_cost_concentration_job(spark, data_dir):
+    return metrics.service_cost_concentration(_Context(spark, data_dir).staged.utilization)
+
+
+def approx_providers_by_state_job(spark, data_dir):
+    return metrics.approx_providers_by_state(_Context(spark, data_dir).staged.utilization)
+
+
+def _county_profile(c: _Context) -> DataFrame:
+    s = c.staged
+    return metrics.county_profile(s.population, s.facilities, s.utilization, s.ruca, s.spending,
+                                  c.feeds.zip_geo)
+
+
+def county_profile_job(spark, data_dir):
+    return _county_profile(_Context(spark, data_dir))
+
+
+def spending_by_rurality_job(spark, data_dir):
+    return metrics.spending_by_rurality(_county_profile(_Context(spark, data_dir)))
+
+
+def access_score_job(spark, data_dir):
+    c = _Context(spark, data_dir)
+    nearest = nearest_facility(c.feeds.zip_geo, c.staged.facilities)
+    return metrics.access_score(c.marts.county, c.staged.utilization, c.feeds.zip_geo, nearest)
+
+
+def spending_forecast_job(spark, data_dir):
+    return metrics.spending_forecast(_Context(spark, data_dir).staged.spending)

@@ -30,7 +30,11 @@ def _norm(v, places: int = 6):
         if math.isnan(v):
             return "nan"
         return round(v, places) + 0.0
-    if isinstance(v, (dt.datetime, dt.date)):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
         return v.isoformat()
     return v
 
