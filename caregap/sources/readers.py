@@ -76,7 +76,7 @@ def _wide_text_schema(n: int = MAX_CSV_COLUMNS) -> T.StructType:
 
 
 def csv_lines_with_headers(spark: SparkSession, paths: str | list[str],
-                           encoding: str = "UTF-8") -> DataFrame:
+                           encoding: str = "UTF-8", comment: str | None = None) -> DataFrame:
     """All lines of the files as text arrays, each with its own file's header.
 
     The files are read in one splittable scan with no header handling, so
@@ -86,10 +86,14 @@ def csv_lines_with_headers(spark: SparkSession, paths: str | list[str],
     table with one row per file, which is joined back by file path.  Data
     lines come out as (file_path, line_id, header array, values array).
     """
-    raw = (
+    reader = (
         spark.read.schema(_wide_text_schema()).option("header", False)
         .option("escape", '"').option("encoding", encoding).option("mode", "PERMISSIVE")
-        .csv(paths)
+    )
+    if comment:
+        reader = reader.option("comment", comment)
+    raw = (
+        reader.csv(paths)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("_block"),
@@ -165,3 +169,244 @@ def read_utilization_csv(spark: SparkSession, paths: str | list[str]) -> DataFra
     ])
     df = read_csv_text(spark, paths, text_schema)
     return df.withColumn("landed_at", F.to_timestamp("landed_at"))
+
+
+# Spreadsheet workbooks ----------------------------------------------------------
+
+_SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+
+def _column_index(ref: str) -> int:
+    """Zero-based column of a cell reference such as ``C12``."""
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def first_sheet_rows(content: bytes) -> list[list[str | None]]:
+    """Cell texts of the first sheet of a zipped-XML workbook, row by row.
+
+    Shared and inline strings come back as their text; numbers as the
+    stored decimal text; empty cells as None.
+    """
+    import io
+    import xml.etree.ElementTree as ET
+    import zipfile
+
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        names = set(book.namelist())
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in names:
+            root = ET.fromstring(book.read("xl/sharedStrings.xml"))
+            for si in root.iter(f"{_SHEET_NS}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{_SHEET_NS}t")))
+        workbook = ET.fromstring(book.read("xl/workbook.xml"))
+        first = next(workbook.iter(f"{_SHEET_NS}sheet"))
+        rel_id = first.get(f"{_REL_NS}id")
+        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.iter(f"{_PKG_REL_NS}Relationship")
+                      if r.get("Id") == rel_id)
+        path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        sheet = ET.fromstring(book.read(path))
+    rows: list[list[str | None]] = []
+    for row in sheet.iter(f"{_SHEET_NS}row"):
+        cells: dict[int, str | None] = {}
+        for pos, c in enumerate(row.iter(f"{_SHEET_NS}c")):
+            ref = c.get("r")
+            col = _column_index(ref) if ref else pos
+            kind = c.get("t")
+            v = c.find(f"{_SHEET_NS}v")
+            if kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{_SHEET_NS}t"))
+            elif v is None or v.text is None:
+                text = None
+            elif kind == "s":
+                text = shared[int(v.text)]
+            else:
+                text = v.text
+            cells[col] = text
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def _workbook_rows(schema: T.StructType):
+    """mapInPandas function: each input row is one workbook file's content."""
+    import pandas as pd
+
+    names = [f.name for f in schema.fields]
+
+    def parse(batches):
+        for batch in batches:
+            out: list[list] = []
+            for content in batch["content"]:
+                rows = first_sheet_rows(bytes(content))
+                if not rows:
+                    continue
+                header = [h.strip() if isinstance(h, str) else h for h in rows[0]]
+                pos = {h: i for i, h in enumerate(header) if h is not None}
+                for row in rows[1:]:
+                    if not any(v is not None for v in row):
+                        continue
+                    out.append([row[pos[n]] if n in pos and pos[n] < len(row) else None
+                                for n in names])
+            yield pd.DataFrame(out, columns=names, dtype=object)
+
+    return parse
+
+
+def read_workbooks(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+    """Rows of the first sheet of every workbook, the first row being the header.
+
+    Spark has no spreadsheet source, so each file is loaded whole as binary
+    (one row per file, spread over tasks) and parsed with the standard zip
+    and XML libraries inside the task.  Cells are bound by header name and
+    cast to the declared types; later sheets are ignored.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    files = spark.read.format("binaryFile").load(paths).select("content")
+    rows = files.mapInPandas(_workbook_rows(schema), text_schema)
+    return rows.select(*[
+        (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast(f.dataType))
+        .alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def read_ruca_workbook(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Rurality codes from workbooks: ZIP_CODE, STATE as text, RUCA1, RUCA2 as doubles."""
+    return read_workbooks(spark, paths, schemas.RUCA_ZIPS)
+
+
+def _is_missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text.lower()
+
+
+ZIP_MAGIC = b"PK\x03\x04"
+
+
+def read_first_available(spark: SparkSession, candidates: list[str],
+                         schema: T.StructType = schemas.RUCA_ZIPS,
+                         feed: str = "rurality") -> DataFrame:
+    """Read the first candidate file that exists, deciding the format by content.
+
+    A file starting with the zip signature is read as a workbook, anything
+    else as comma-separated text, whatever its name says.  Raises
+    ``FileNotFoundError`` naming the feed when no candidate exists.
+    """
+    for path in candidates:
+        try:
+            head = (
+                spark.read.format("binaryFile").load(path)
+                .select(F.substring("content", 1, 4).alias("head")).first()
+            )
+        except Exception as exc:
+            if _is_missing(exc):
+                continue
+            raise
+        if head is None:
+            continue
+        if bytes(head["head"]) == ZIP_MAGIC:
+            return read_workbooks(spark, path, schema)
+        return read_csv_text(spark, path, schema)
+    raise FileNotFoundError(f"no {feed} feed file found among {candidates}")
+
+
+def read_or_empty(spark: SparkSession, path: str,
+                  schema: T.StructType = schemas.UTILIZATION_CORE) -> DataFrame:
+    """Read a comma-separated feed, or an empty typed table when it is absent.
+
+    Lines starting with ``#`` are comments, so a file holding only a comment
+    (a placeholder left where a download failed) also gives an empty table
+    with exactly the declared columns, which later stages accept.
+    """
+    try:
+        lines = csv_lines_with_headers(spark, path, comment="#")
+    except Exception as exc:
+        if _is_missing(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    return bind_by_header(lines, schema)
+
+
+# Landing-folder header checks -----------------------------------------------------
+
+REQUIRED_COLUMNS = {
+    "provider_lines": ("Rndrng_NPI", "Rndrng_Prvdr_Last_Org_Name", "Rndrng_Prvdr_First_Name",
+                       "Rndrng_Prvdr_State_Abrvtn", "Rndrng_Prvdr_Zip5", "HCPCS_Cd", "Tot_Srvcs",
+                       "Tot_Benes", "Avg_Sbmtd_Chrg", "Avg_Mdcr_Alowd_Amt"),
+    "ruca_zips": ("ZIP_CODE", "STATE", "RUCA1", "RUCA2"),
+    "county_population": ("STATE", "COUNTY", "STNAME", "CTYNAME", "POPESTIMATE2023"),
+    "county_spending": ("state", "county", "expenditure_amount", "fiscal_year"),
+}
+
+
+def _field_count(line: F.Column) -> F.Column:
+    """Fields in one CSV line: commas outside properly quoted text, plus one.
+
+    Null when a quote is left unbalanced, i.e. when the line does not parse.
+    """
+    bare = F.regexp_replace(line, _QUOTED, "")
+    return F.when(~bare.contains('"'), F.size(F.split(bare, ",", -1)))
+
+
+def validate_feed_headers(spark: SparkSession, feeds: dict[str, str],
+                          required: dict[str, tuple[str, ...]] = REQUIRED_COLUMNS,
+                          rows_checked: int = 5) -> DataFrame:
+    """One row per landed file: (file_path, feed, ok, missing).
+
+    ``feeds`` maps a feed name to the path or glob of its files.  A file is
+    ok when its header and first ``rows_checked`` data lines parse with the
+    header's number of fields and every required name is in the header
+    (case-sensitive); ``missing`` lists the absent names, sorted.  All files
+    are read in one text scan per feed; only a bounded prefix of each file
+    takes part in the checks.
+    """
+    parts = []
+    for feed, path in feeds.items():
+        lines = spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
+        )
+        firsts = lines.filter(F.col("_block") == 0).groupBy("file_path").agg(
+            F.min("_id").alias("_hid")
+        )
+        head = lines.join(firsts, "file_path").filter(
+            (F.col("_id") >= F.col("_hid")) & (F.col("_id") <= F.col("_hid") + rows_checked)
+        )
+        header_schema = ",".join(f"_c{i} string" for i in range(MAX_CSV_COLUMNS))
+        per_file = head.groupBy("file_path").agg(
+            F.min_by("line", "_id").alias("_header_line"),
+            F.collect_list(_field_count(F.col("line"))).alias("_counts"),
+            F.count(F.lit(1)).alias("_lines"),
+            F.count(_field_count(F.col("line"))).alias("_parsed"),
+        )
+        needed = F.array(*[F.lit(n) for n in sorted(required[feed])])
+        header_fields = F.array_compact(F.array(*[
+            F.col(f"_h._c{i}") for i in range(MAX_CSV_COLUMNS)
+        ]))
+        checked = per_file.withColumn(
+            "_h", F.from_csv(F.col("_header_line"), header_schema, {"escape": '"'})
+        ).select(
+            "file_path", F.lit(feed).alias("feed"),
+            F.array_sort(F.array_except(needed, header_fields)).alias("missing"),
+            F.size(F.array_distinct(F.col("_counts"))).alias("_shapes"),
+            (F.col("_lines") == F.col("_parsed")).alias("_all_parse"),
+        )
+        parts.append(checked.select(
+            "file_path", "feed",
+            (F.col("_all_parse") & (F.col("_shapes") == 1) & (F.size("missing") == 0)).alias("ok"),
+            "missing",
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
