@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NON_DIGITS = r"[^0-9]"
-_EDGE_SPACE = r"^\s+|\s+$"
+# Characters removed from both ends of codes and names.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +30,7 @@ def zero_pad(c: Column | str, width: int) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove white space at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def clean_state_code(c: Column | str) -> Column:
@@ -37,6 +38,11 @@ def clean_state_code(c: Column | str) -> Column:
     return F.upper(strip_space(c))
 
 
+def has_digit(c: Column | str) -> Column:
+    """True when the text holds an ASCII digit, i.e. when it normalises to a code."""
+    return _col(c).rlike("[0-9]")
+
+
 def normalize_npi(c: Column | str) -> Column:
     """Provider id: ASCII digits only, padded to ten, never truncated.
 

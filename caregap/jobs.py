@@ -35,7 +35,7 @@ class _Context:
         self.feeds = Feeds.from_folder(spark, data_dir)
         self.as_of = as_of
         self.staged = L.stage_all(self.feeds, as_of)
-        self.marts = L.build_marts(self.staged, self.feeds.zip_geo, as_of)
+        self.marts = L.build_marts(self.staged, lambda: self.feeds.zip_geo, as_of)
 
     @property
     def utilization_literal(self) -> DataFrame:

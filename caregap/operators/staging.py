@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from caregap.config import as_date
 from caregap.functions.codes import (
     clean_state_code,
+    has_digit,
     normalize_npi,
     normalize_zip,
     ruca_class_by_range,
@@ -172,9 +173,8 @@ def stage_utilization(lines: DataFrame, as_of=None, keep: tuple[str, ...] = ())
     lines are all kept.  ``keep`` carries extra raw columns (such as
     ``landed_at``) through for later de-duplication.
     """
-    npi = normalize_npi("Rndrng_NPI")
-    return lines.filter(npi.isNotNull()).select(
-        npi.alias("npi"),
+    return lines.filter(has_digit("Rndrng_NPI")).select(
+        normalize_npi("Rndrng_NPI").alias("npi"),
         strip_space(_provider_name()).alias("provider_name"),
         *_utilization_measures(),
         clean_state_code("Rndrng_Prvdr_State_Abrvtn").alias("state"),

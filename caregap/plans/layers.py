@@ -10,11 +10,12 @@ layer starts from stored data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregap.config import as_date
 from caregap.operators import marts as M
 from caregap.operators import staging as S
 from caregap.sources.feeds import Feeds
@@ -23,42 +24,73 @@ from caregap.sources.schemas import ROW_COUNTS
 from caregap.sources.writers import replace_table
 
 
-@dataclass(frozen=True)
 class Staged:
-    facilities: DataFrame
-    ruca: DataFrame
-    population: DataFrame
-    utilization: DataFrame
-    spending: DataFrame
+    """The five conformed staging tables, each planned from the feeds on first use."""
+
+    def __init__(self, feeds: Feeds | None = None, as_of=None, **tables: DataFrame):
+        self._feeds, self._as_of = feeds, as_of
+        for name, df in tables.items():
+            self.__dict__[name] = df
+
+    @cached_property
+    def facilities(self) -> DataFrame:
+        return S.stage_facilities(self._feeds.facility_features, self._as_of)
+
+    @cached_property
+    def ruca(self) -> DataFrame:
+        return S.stage_ruca(self._feeds.ruca_zips, self._as_of)
+
+    @cached_property
+    def population(self) -> DataFrame:
+        return S.stage_population(self._feeds.county_population, self._as_of)
+
+    @cached_property
+    def utilization(self) -> DataFrame:
+        return S.stage_utilization(self._feeds.provider_lines, self._as_of)
+
+    @cached_property
+    def spending(self) -> DataFrame:
+        return S.stage_spending(self._feeds.county_spending, self._feeds.state_dim, self._as_of)
 
 
-@dataclass(frozen=True)
 class Marts:
-    county: DataFrame
-    zip: DataFrame
-    provider: DataFrame
-    state: DataFrame
+    """The four marts, each planned from the staging tables on first use."""
+
+    def __init__(self, staged: Staged, zip_geo, as_of=None):
+        self._staged, self._zip_geo, self._as_of = staged, zip_geo, as_of
+
+    @cached_property
+    def county(self) -> DataFrame:
+        s = self._staged
+        return M.provider_network_summary(s.population, s.facilities, self._geo(), self._as_of)
+
+    @cached_property
+    def zip(self) -> DataFrame:
+        return M.rural_access_gaps(self._staged.ruca, self._staged.utilization, self._as_of)
+
+    @cached_property
+    def provider(self) -> DataFrame:
+        return M.provider_service_patterns(self._staged.utilization, self._staged.ruca, self._as_of)
+
+    @cached_property
+    def state(self) -> DataFrame:
+        return M.spending_by_region(self._staged.population, self._staged.spending, self._as_of)
+
+    def _geo(self) -> DataFrame:
+        return self._zip_geo() if callable(self._zip_geo) else self._zip_geo
 
 
 def stage_all(feeds: Feeds, as_of=None) -> Staged:
-    """The five staging tables, conformed, planned from the feeds."""
-    return Staged(
-        facilities=S.stage_facilities(feeds.facility_features, as_of),
-        ruca=S.stage_ruca(feeds.ruca_zips, as_of),
-        population=S.stage_population(feeds.county_population, as_of),
-        utilization=S.stage_utilization(feeds.provider_lines, as_of),
-        spending=S.stage_spending(feeds.county_spending, feeds.state_dim, as_of),
-    )
+    """The five staging tables, conformed, planned lazily from the feeds."""
+    return Staged(feeds, as_of)
 
 
-def build_marts(staged: Staged, zip_geo: DataFrame, as_of=None) -> Marts:
-    """The four marts planned from the staging tables."""
-    return Marts(
-        county=M.provider_network_summary(staged.population, staged.facilities, zip_geo, as_of),
-        zip=M.rural_access_gaps(staged.ruca, staged.utilization, as_of),
-        provider=M.provider_service_patterns(staged.utilization, staged.ruca, as_of),
-        state=M.spending_by_region(staged.population, staged.spending, as_of),
-    )
+def build_marts(staged: Staged, zip_geo, as_of=None) -> Marts:
+    """The four marts planned lazily from the staging tables.
+
+    ``zip_geo`` is the ZIP-to-county table, or a function returning it.
+    """
+    return Marts(staged, zip_geo, as_of)
 
 
 RAW_TABLES = ("va_facilities", "medicare_providers", "ruca_codes", "census_population",
@@ -90,7 +122,7 @@ def _count_rows(spark: SparkSession, tables: dict[str, DataFrame], layer: str |
 
 def load_raw_layer(feeds: Feeds, warehouse: str, as_of=None) -> dict[str, DataFrame]:
     """Write the five feeds unchanged (facilities flattened) as raw tables."""
-    load_date = F.lit(S.as_date(as_of)).alias("load_date")
+    load_date = F.lit(as_date(as_of)).alias("load_date")
     sources = {
         "va_facilities": flatten_facility_features(feeds.facility_features, as_of),
         "medicare_providers": feeds.provider_lines.select("*", load_date),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,18 +21,48 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """The five feeds and two code tables of one landing folder."""
+    """The five feeds and two code tables of one landing folder.
 
-    provider_lines: DataFrame
-    facility_features: DataFrame
-    ruca_zips: DataFrame
-    county_population: DataFrame
-    county_spending: DataFrame
-    state_dim: DataFrame
-    zip_geo: DataFrame
+    Each table is opened on first use, so a job that needs two tables never
+    lists or resolves the other five.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Feeds":
-        return cls(**{n: read_feed(spark, folder, n) for n in FEED_NAMES})
+        return cls(spark, folder)
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    @cached_property
+    def provider_lines(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "provider_lines")
+
+    @cached_property
+    def facility_features(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "facility_features")
+
+    @cached_property
+    def ruca_zips(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "ruca_zips")
+
+    @cached_property
+    def county_population(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "county_population")
+
+    @cached_property
+    def county_spending(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "county_spending")
+
+    @cached_property
+    def state_dim(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "state_dim")
+
+    @cached_property
+    def zip_geo(self) -> DataFrame:
+        return read_feed(self.spark, self.folder, "zip_geo")
