@@ -7,6 +7,7 @@ FROM (
         arg_max({'provider_name': provider_name, 'service_count': service_count,
                  'beneficiary_count': beneficiary_count, 'submitted_charge': submitted_charge,
                  'allowed_amount': allowed_amount, 'landed_at': landed_at},
-                (landed_at, service_count, submitted_charge, allowed_amount, provider_name, beneficiary_count)) AS b
+                (landed_at, service_count, submitted_charge, allowed_amount, provider_name,
+                 beneficiary_count IS NOT NULL, beneficiary_count)) AS b
     FROM stage_utilization GROUP BY ALL
 )

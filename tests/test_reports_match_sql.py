@@ -1,17 +1,26 @@
-"""Every report with reference SQL returns the same rows as that SQL on DuckDB."""
+"""Every query with reference SQL returns the same rows as that SQL on DuckDB.
+
+The comparison runs on the 0.01 sample and on the small ``odd`` copy of the
+tables, which holds nulls, repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from caregap import jobs
 from caregap.plans import oracle
 from compare import assert_same_rows
+from conftest import data_root
 
 NAMES = oracle.names()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, sf001, name):
+def test_report_matches_reference_sql(spark, name, folder):
+    data_dir = os.path.join(data_root(), folder)
     job = getattr(jobs, f"{name}_job")
-    assert_same_rows(job(spark, sf001), sf001, oracle.query(name))
+    assert_same_rows(job(spark, data_dir), data_dir, oracle.query(name))
