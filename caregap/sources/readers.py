@@ -68,6 +68,11 @@ def keep_utilization_columns(lines: DataFrame,
 # Most columns a delivered CSV file may have; later fields are ignored.
 MAX_CSV_COLUMNS = 128
 
+# Null marker for the CSV parser: a character that never occurs in the feeds,
+# so only an empty unquoted field is null and a quoted empty field ("") stays
+# an empty text.
+NO_NULL_TOKEN = "\u0000"
+
 _QUOTED = r'"([^"]|"")*"'
 
 
@@ -89,6 +94,7 @@ def csv_lines_with_headers(spark: SparkSession, paths: str | list[str],
     reader = (
         spark.read.schema(_wide_text_schema()).option("header", False)
         .option("escape", '"').option("encoding", encoding).option("mode", "PERMISSIVE")
+        .option("nullValue", NO_NULL_TOKEN)
     )
     if comment:
         reader = reader.option("comment", comment)

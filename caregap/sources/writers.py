@@ -33,5 +33,5 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     return (
         spark.read.schema(df.schema).option("header", True).option("escape", '"')
-        .csv(path)
+        .option("nullValue", "\u0000").csv(path)
     )
