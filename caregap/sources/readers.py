@@ -73,7 +73,10 @@ MAX_CSV_COLUMNS = 128
 # an empty text.
 NO_NULL_TOKEN = "\u0000"
 
-_QUOTED = r'"([^"]|"")*"'
+# Header rows (one per file) are broadcast to the line scan up to this many
+# files; beyond it Spark joins them by file path, splitting large files'
+# partitions with adaptive skew handling.
+MAX_BROADCAST_FILES = 20_000
 
 
 def _wide_text_schema(n: int = MAX_CSV_COLUMNS) -> T.StructType:
@@ -114,6 +117,8 @@ def csv_lines_with_headers(spark: SparkSession, paths: str | list[str],
         .select("file_path", F.col("h.line_id").alias("header_id"),
                 F.col("h.values").alias("header"))
     )
+    if len(raw.inputFiles()) <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     return (
         raw.join(headers, "file_path")
         .filter(F.col("line_id") != F.col("header_id"))
@@ -353,13 +358,51 @@ REQUIRED_COLUMNS = {
 }
 
 
-def _field_count(line: F.Column) -> F.Column:
-    """Fields in one CSV line: commas outside properly quoted text, plus one.
+def _file_heads(feed: str, needed: tuple[str, ...], rows_checked: int):
+    """mapInPandas function: check the head of each listed file.
 
-    Null when a quote is left unbalanced, i.e. when the line does not parse.
+    Only the header and the first ``rows_checked`` data lines of a file are
+    read, through pyarrow's filesystem layer, so any storage Spark lists
+    (local, HDFS, object stores) works and no file is read whole.
     """
-    bare = F.regexp_replace(line, _QUOTED, "")
-    return F.when(~bare.contains('"'), F.size(F.split(bare, ",", -1)))
+    import csv
+    import io
+
+    import pandas as pd
+
+    def check(path: str) -> tuple[bool, list[str]]:
+        from pyarrow import fs as pafs
+
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+        lines: list[str] = []
+        with filesystem.open_input_stream(inner) as stream:
+            text = io.TextIOWrapper(stream, encoding="utf-8", errors="strict", newline="")
+            try:
+                for line in text:
+                    lines.append(line)
+                    if len(lines) > rows_checked:
+                        break
+            except UnicodeDecodeError:
+                return False, []
+        if not lines:
+            return False, sorted(needed)
+        try:
+            rows = list(csv.reader(lines, strict=True))
+        except csv.Error:
+            header = next(csv.reader(lines[:1]), [])
+            return False, sorted(set(needed) - set(header))
+        header = rows[0]
+        missing = sorted(set(needed) - set(header))
+        shaped = all(len(r) == len(header) for r in rows[1:])
+        closed = all(line.count('"') % 2 == 0 for line in lines)
+        return (not missing) and shaped and closed, missing
+
+    def run(batches):
+        for batch in batches:
+            out = [(p, feed, *check(p)) for p in batch["path"]]
+            yield pd.DataFrame(out, columns=["file_path", "feed", "ok", "missing"])
+
+    return run
 
 
 def validate_feed_headers(spark: SparkSession, feeds: dict[str, str],
@@ -368,50 +411,17 @@ def validate_feed_headers(spark: SparkSession, feeds: dict[str, str],
     """One row per landed file: (file_path, feed, ok, missing).
 
     ``feeds`` maps a feed name to the path or glob of its files.  A file is
-    ok when its header and first ``rows_checked`` data lines parse with the
-    header's number of fields and every required name is in the header
-    (case-sensitive); ``missing`` lists the absent names, sorted.  All files
-    are read in one text scan per feed; only a bounded prefix of each file
-    takes part in the checks.
+    ok when its header and first ``rows_checked`` data lines parse as CSV
+    with the header's number of fields and every required name is in the
+    header (case-sensitive); ``missing`` lists the absent names, sorted.
+    Files are listed by Spark without reading their content, and each task
+    reads only the heads of its files.
     """
+    schema = "file_path string, feed string, ok boolean, missing array<string>"
     parts = []
     for feed, path in feeds.items():
-        lines = spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.col("value").alias("line"),
-        )
-        firsts = lines.filter(F.col("_block") == 0).groupBy("file_path").agg(
-            F.min("_id").alias("_hid")
-        )
-        head = lines.join(firsts, "file_path").filter(
-            (F.col("_id") >= F.col("_hid")) & (F.col("_id") <= F.col("_hid") + rows_checked)
-        )
-        header_schema = ",".join(f"_c{i} string" for i in range(MAX_CSV_COLUMNS))
-        per_file = head.groupBy("file_path").agg(
-            F.min_by("line", "_id").alias("_header_line"),
-            F.collect_list(_field_count(F.col("line"))).alias("_counts"),
-            F.count(F.lit(1)).alias("_lines"),
-            F.count(_field_count(F.col("line"))).alias("_parsed"),
-        )
-        needed = F.array(*[F.lit(n) for n in sorted(required[feed])])
-        header_fields = F.array_compact(F.array(*[
-            F.col(f"_h._c{i}") for i in range(MAX_CSV_COLUMNS)
-        ]))
-        checked = per_file.withColumn(
-            "_h", F.from_csv(F.col("_header_line"), header_schema, {"escape": '"'})
-        ).select(
-            "file_path", F.lit(feed).alias("feed"),
-            F.array_sort(F.array_except(needed, header_fields)).alias("missing"),
-            F.size(F.array_distinct(F.col("_counts"))).alias("_shapes"),
-            (F.col("_lines") == F.col("_parsed")).alias("_all_parse"),
-        )
-        parts.append(checked.select(
-            "file_path", "feed",
-            (F.col("_all_parse") & (F.col("_shapes") == 1) & (F.size("missing") == 0)).alias("ok"),
-            "missing",
-        ))
+        files = spark.read.format("binaryFile").load(path).select("path")
+        parts.append(files.mapInPandas(_file_heads(feed, required[feed], rows_checked), schema))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
