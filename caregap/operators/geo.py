@@ -4,7 +4,8 @@ A ZIP looks for facilities in the 3 x 3 block of grid cells around its own
 cell.  The nearest facility found there is certain when it is no farther
 than the shortest distance from the ZIP to anything outside the block (a
 lower bound computed from the block's edges).  ZIPs left uncertain, or with
-no facility in their block, search again on a grid three times coarser.
+no facility in their block, search again on a coarser grid.  The search
+starts at the grid whose cells match the facilities' typical spacing.
 Each round is one equi-join on the cell id plus a minimum per ZIP, so a ZIP
 only ever meets the facilities of nine cells; after the last level (whose
 block spans the globe) every ZIP is settled.  The pending ZIPs of each round
@@ -82,6 +83,29 @@ def _check_levels(levels: tuple[float, ...]) -> None:
         raise ValueError("the coarsest grid level must have a block spanning the globe")
 
 
+def starting_level(sites: DataFrame, levels: tuple[float, ...]) -> int:
+    """Index of the first grid level worth searching.
+
+    The typical spacing of facilities is the square root of their bounding
+    box's area per facility; finer grids than that mostly find empty blocks,
+    so the search starts at the largest level not above the spacing.  One
+    aggregate over the facility table, which is bounded by geography.
+    """
+    box = sites.agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.max("f_lat") - F.min("f_lat")).alias("h"),
+        (F.max("f_lon") - F.min("f_lon")).alias("w"),
+    ).first()
+    if not box or not box["n"]:
+        return len(levels) - 1
+    spacing = ((max(box["h"], levels[0]) * max(box["w"], levels[0])) / box["n"]) ** 0.5
+    start = 0
+    for i, size in enumerate(levels):
+        if size <= spacing:
+            start = i
+    return start
+
+
 def nearest_facility(zip_geo: DataFrame, facilities: DataFrame,
                      levels: tuple[float, ...] = GRID_LEVELS) -> DataFrame:
     """(zip_code, facility_id, distance_miles) of the closest facility to each ZIP.
@@ -103,7 +127,10 @@ def nearest_facility(zip_geo: DataFrame, facilities: DataFrame,
     settled: list[DataFrame] = []
     _check_levels(levels)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    first = starting_level(sites, levels)
     for depth, size in enumerate(levels):
+        if depth < first:
+            continue
         last = depth == len(levels) - 1
         cells = sites.select(
             "facility_id", "f_lat", "f_lon",

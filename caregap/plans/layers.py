@@ -105,6 +105,23 @@ def _table_path(warehouse: str, layer: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{layer}/{name}"
 
 
+def _write_layer(tables: dict[str, DataFrame], warehouse: str, layer: str) -> dict[str, DataFrame]:
+    """Write a layer's tables as concurrent Spark jobs and return them read back.
+
+    The tables of one layer do not depend on each other, so their writes are
+    submitted together from a thread pool; Spark runs the jobs side by side
+    and small tables no longer wait for the largest one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {
+            name: pool.submit(replace_table, df, _table_path(warehouse, layer, name))
+            for name, df in tables.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _count_rows(spark: SparkSession, tables: dict[str, DataFrame], layer: str | None) -> DataFrame:
     """Row counts of several tables in one job: one count per table, then a union."""
     parts = [
@@ -130,7 +147,7 @@ def load_raw_layer(feeds: Feeds, warehouse: str, as_of=None) -> dict[str, DataFr
         "census_population": feeds.county_population.select("*", load_date),
         "va_expenditures": feeds.county_spending.select("*", load_date),
     }
-    return {n: replace_table(df, _table_path(warehouse, "raw", n)) for n, df in sources.items()}
+    return _write_layer(sources, warehouse, "raw")
 
 
 def build_staging_layer(raw: dict[str, DataFrame], state_dim: DataFrame, warehouse: str,
@@ -149,7 +166,7 @@ def build_staging_layer(raw: dict[str, DataFrame], state_dim: DataFrame, warehou
         "medicare_utilization": S.stage_utilization(raw["medicare_providers"], as_of),
         "va_spending": S.stage_spending(raw["va_expenditures"], state_dim, as_of),
     }
-    return {n: replace_table(df, _table_path(warehouse, "staging", n)) for n, df in tables.items()}
+    return _write_layer(tables, warehouse, "staging")
 
 
 def build_marts_layer(staging: dict[str, DataFrame], zip_geo: DataFrame, warehouse: str,
@@ -165,7 +182,7 @@ def build_marts_layer(staging: dict[str, DataFrame], zip_geo: DataFrame, warehou
         "provider_network_summary": m.county, "rural_access_gaps": m.zip,
         "provider_service_patterns": m.provider, "spending_by_region": m.state,
     }
-    return {n: replace_table(df, _table_path(warehouse, "analytics", n)) for n, df in tables.items()}
+    return _write_layer(tables, warehouse, "analytics")
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame], layer: str | None = None) -> DataFrame:

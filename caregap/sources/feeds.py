@@ -10,15 +10,34 @@ from caregap.sources.schemas import FEED_SCHEMAS
 
 FEED_NAMES = tuple(FEED_SCHEMAS)
 
+# Feeds whose absence is normal (a publisher skipped a release): they read as
+# empty tables with their declared columns, which every later step accepts.
+OPTIONAL_FEEDS = ("provider_lines", "county_spending")
+
+
+class MissingFeedError(FileNotFoundError):
+    """A required feed has no file in the landing folder."""
+
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one feed saved as Parquet under ``folder`` (``<name>.parquet``).
 
     The declared schema binds columns by name, so a file whose column order
     differs still reads correctly, and Parquet column pruning and filter
-    pushdown apply to every later projection.
+    pushdown apply to every later projection.  A missing optional feed reads
+    as an empty typed table; a missing required feed raises
+    ``MissingFeedError`` naming it.
     """
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    try:
+        return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" not in text and "does not exist" not in text.lower():
+            raise
+        if name in OPTIONAL_FEEDS:
+            return spark.createDataFrame([], FEED_SCHEMAS[name])
+        raise MissingFeedError(f"required feed {name} not found at {path}") from exc
 
 
 class Feeds:

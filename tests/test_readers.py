@@ -108,3 +108,28 @@ def test_keep_columns_follows_the_list(spark):
     df = spark.createDataFrame([("1", "x", 2.0, "f")], "Tot_Srvcs string, Rndrng_NPI string, "
                                                        "Avg_Mdcr_Pymt_Amt double, source_file string")
     assert R.keep_utilization_columns(df).columns == ["Rndrng_NPI", "Tot_Srvcs", "Avg_Mdcr_Pymt_Amt"]
+
+
+def test_missing_feeds(spark, folder):
+    import shutil
+
+    from caregap.plans import layers
+    from caregap.sources.feeds import Feeds, MissingFeedError
+    from conftest import data_root
+
+    landing = os.path.join(folder, "landing")
+    os.makedirs(landing)
+    # Utilization and spending are left out of this landing folder.
+    for name in ("facility_features", "ruca_zips", "county_population", "state_dim", "zip_geo"):
+        shutil.copy(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), landing)
+    feeds = Feeds.from_folder(spark, landing)
+    counts = {(r["layer"], r["table_name"]): r["row_count"]
+              for r in layers.refresh_layers(spark, feeds, os.path.join(folder, "wh")).collect()}
+    assert counts[("raw", "medicare_providers")] == 0
+    assert counts[("staging", "medicare_utilization")] == 0
+    assert counts[("analytics", "provider_service_patterns")] == 0
+    assert counts[("staging", "va_spending")] == 0
+    assert counts[("analytics", "spending_by_region")] > 0
+    os.remove(os.path.join(landing, "zip_geo.parquet"))
+    with pytest.raises(MissingFeedError, match="zip_geo"):
+        Feeds.from_folder(spark, landing).zip_geo
