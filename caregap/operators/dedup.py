@@ -30,13 +30,8 @@ def latest_lines(staged: DataFrame) -> DataFrame:
 
     ``staged`` holds staging utilization rows with their ``landed_at``.
     """
-    best = F.max(F.struct(*[F.col(c) for c in (*_RANKED, *_CARRIED)])).alias("_best")
-    return (
-        staged.groupBy(*LINE_KEY)
-        .agg(best)
-        .select(*LINE_KEY, *[F.col(f"_best.{c}").alias(c) for c in (*_RANKED, *_CARRIED)])
-        .select(*OUTPUT_COLUMNS)
-    )
+    lines = staged.select(*LINE_KEY, *_RANKED, *_CARRIED)
+    return deduplicate(lines, list(LINE_KEY), list(_RANKED)).select(*OUTPUT_COLUMNS)
 
 
 def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) -> DataFrame:
@@ -70,3 +65,21 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) ->
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.read.parquet(table_path).select(*OUTPUT_COLUMNS)
+
+
+def deduplicate(df: DataFrame, keys: list[str], prefer: list[str]) -> DataFrame:
+    """One deterministic survivor per key: the row with the greatest ``prefer``
+    values, compared in order, remaining ties broken by the other columns.
+
+    Written as a maximum over a struct rather than a ranking window, so rows
+    of one key are combined on the map side and a key holding a large share
+    of the rows never lands whole in one task.  Nulls in the keys compare
+    equal; a null preference value ranks below any value.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in prefer]
+    best = F.max(F.struct(*[F.col(c) for c in (*prefer, *rest)])).alias("_best")
+    return (
+        df.groupBy(*keys).agg(best)
+        .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*prefer, *rest)])
+        .select(*df.columns)
+    )

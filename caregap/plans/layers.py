@@ -19,7 +19,7 @@ from caregap.config import as_date
 from caregap.operators import marts as M
 from caregap.operators import staging as S
 from caregap.sources.feeds import Feeds
-from caregap.sources.readers import flatten_facility_features
+from caregap.sources.readers import flatten_facility_features, stamp_load
 from caregap.sources.schemas import ROW_COUNTS
 from caregap.sources.writers import replace_table
 
@@ -139,13 +139,12 @@ def _count_rows(spark: SparkSession, tables: dict[str, DataFrame], layer: str |
 
 def load_raw_layer(feeds: Feeds, warehouse: str, as_of=None) -> dict[str, DataFrame]:
     """Write the five feeds unchanged (facilities flattened) as raw tables."""
-    load_date = F.lit(as_date(as_of)).alias("load_date")
     sources = {
         "va_facilities": flatten_facility_features(feeds.facility_features, as_of),
-        "medicare_providers": feeds.provider_lines.select("*", load_date),
-        "ruca_codes": feeds.ruca_zips.select("*", load_date),
-        "census_population": feeds.county_population.select("*", load_date),
-        "va_expenditures": feeds.county_spending.select("*", load_date),
+        "medicare_providers": stamp_load(feeds.provider_lines, as_of),
+        "ruca_codes": stamp_load(feeds.ruca_zips, as_of),
+        "census_population": stamp_load(feeds.county_population, as_of),
+        "va_expenditures": stamp_load(feeds.county_spending, as_of),
     }
     return _write_layer(sources, warehouse, "raw")
 

@@ -29,6 +29,11 @@ UTILIZATION_ALLOW_LIST = (
 )
 
 
+def stamp_load(df: DataFrame, as_of=None) -> DataFrame:
+    """Add the ``load_date`` column: the snapshot date of this load."""
+    return df.select("*", F.lit(as_date(as_of)).alias("load_date"))
+
+
 def flatten_facility_features(features: DataFrame, as_of=None) -> DataFrame:
     """One row per saved facility feature: attribute fields, then coordinates.
 

@@ -99,3 +99,13 @@ def test_nearest_facility_without_sites_is_empty(spark):
     zdf = spark.createDataFrame([("00001", 1.0, 1.0)], "zip_code string, latitude double, longitude double")
     fdf = spark.createDataFrame([], "facility_id string, latitude double, longitude double")
     assert nearest_facility(zdf, fdf).count() == 0
+
+
+def test_deduplicate_keeps_greatest_preference(spark):
+    from caregap.operators.dedup import deduplicate
+    df = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 3, "y"), ("a", 3, "z"), (None, 2, "p"), (None, None, "q")],
+        "k string, v int, w string",
+    )
+    got = {r["k"]: tuple(r) for r in deduplicate(df, ["k"], ["v"]).collect()}
+    assert got == {"a": ("a", 3, "z"), None: (None, 2, "p")}
