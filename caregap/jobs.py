@@ -482,3 +482,14 @@ def access_score_job(spark, data_dir):
 
 def spending_forecast_job(spark, data_dir):
     return metrics.spending_forecast(_Context(spark, data_dir).staged.spending)
+
+
+def far_from_care_zips_job(spark, data_dir):
+    c = _Context(spark, data_dir)
+    nearest = nearest_facility(c.feeds.zip_geo, c.staged.facilities)
+    return access.far_from_care_zips(c.marts.zip, nearest)
+
+
+def restatement_impact_job(spark, data_dir):
+    lines = Feeds.from_folder(spark, data_dir).provider_lines
+    return metrics.restatement_impact(S.stage_utilization(lines, AS_OF, keep=("landed_at",)))

@@ -278,3 +278,22 @@ def tier_counts_by_state(zip_mart: DataFrame) -> DataFrame:
     return zip_mart.groupBy("state", "priority_tier").agg(
         F.count(F.lit(1)).alias("zip_count")
     )
+
+
+def far_from_care_zips(zip_mart: DataFrame, nearest: DataFrame, min_miles: float = 50.0) -> DataFrame:
+    """Non-metropolitan ZIP rows whose nearest facility is more than ``min_miles`` away.
+
+    Each ZIP-mart row is joined to its ZIP's nearest facility (one row per
+    ZIP, so the join keeps the mart's grain); the farthest come first.
+    """
+    return (
+        zip_mart.join(nearest, "zip_code")
+        .filter(F.col("distance_miles") > min_miles)
+        .select(
+            "zip_code", "state", "classification", "medicare_provider_count",
+            "beneficiary_count", "priority_tier",
+            F.col("facility_id").alias("nearest_facility_id"),
+            round_half_up("distance_miles", 1).alias("distance_miles"),
+        )
+        .orderBy(F.col("distance_miles").desc(), *_grain())
+    )

@@ -298,3 +298,43 @@ def spending_forecast(spending: DataFrame, horizon: int = 3) -> DataFrame:
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("yearly_change"),
         "years_of_history",
     )
+
+
+def restatement_impact(staged_lines: DataFrame) -> DataFrame:
+    """Per data year, what re-delivered lines changed against the first delivery.
+
+    For each line key (provider, procedure, year, state, ZIP) the first
+    delivered line (earliest landing) and the current line (latest landing,
+    ties as in ``latest_utilization_lines``) are found in one aggregation;
+    the year's totals of both and the number of keys whose line was revised
+    follow from a second, per-year aggregation.
+    """
+    from caregap.operators.dedup import LINE_KEY
+
+    cost = F.col("service_count").cast("double") * F.col("allowed_amount")
+    ranked = F.struct("landed_at", "service_count", "submitted_charge", "allowed_amount",
+                      cost.alias("cost"))
+    first_ranked = F.struct("landed_at", (-F.col("service_count")).alias("neg_services"),
+                            (-F.col("submitted_charge")).alias("neg_charge"),
+                            (-F.col("allowed_amount")).alias("neg_allowed"),
+                            F.col("service_count"), cost.alias("cost"))
+    per_key = staged_lines.groupBy(*LINE_KEY).agg(
+        F.max(ranked).alias("cur"), F.min(first_ranked).alias("first"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    revised = F.col("cur.landed_at") > F.col("first.landed_at")
+    return per_key.groupBy("year").agg(
+        F.sum("deliveries").alias("lines_delivered"),
+        F.count(F.lit(1)).alias("current_lines"),
+        F.count_if(revised).alias("revised_lines"),
+        F.sum("first.service_count").alias("first_services"),
+        F.sum("cur.service_count").alias("current_services"),
+        F.sum("first.cost").alias("first_allowed_cost"),
+        F.sum("cur.cost").alias("current_allowed_cost"),
+    ).select(
+        "year", "lines_delivered", "current_lines", "revised_lines", "first_services",
+        "current_services",
+        (F.col("current_services") - F.col("first_services")).alias("services_change"),
+        "first_allowed_cost", "current_allowed_cost",
+        (F.col("current_allowed_cost") - F.col("first_allowed_cost")).alias("allowed_cost_change"),
+    )
