@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from caregap.config import DEFAULT_AS_OF, new_run_folder
 from caregap.operators import marts as M
 from caregap.operators import staging as S
-from caregap.operators.dedup import latest_lines
+from caregap.operators.dedup import latest_lines, merge_delivery
 from caregap.operators.geo import nearest_facility
 from caregap.operators.quality import quality_report
 from caregap.plans import access, metrics, network, spending
 from caregap.sources import readers as R
 from caregap.plans import layers as L
 from caregap.sources.feeds import Feeds
-from caregap.sources.writers import export_csv
+from caregap.sources.writers import export_csv, replace_table
 
 AS_OF = DEFAULT_AS_OF
 
@@ -46,18 +46,24 @@ class _Context:
         return S.stage_population_literal(self.feeds.county_population, self.as_of)
 
 
+def _written(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write a staging or mart table under a fresh warehouse folder, replacing
+    any previous table at that path, and return it as written."""
+    return replace_table(df, f"{new_run_folder(spark, 'warehouse')}/{table}")
+
+
 # Staging --------------------------------------------------------------------
 
 def stage_facilities_job(spark, data_dir):
-    return _Context(spark, data_dir).staged.facilities
+    return _written(spark, _Context(spark, data_dir).staged.facilities, "staging/facilities")
 
 
 def stage_ruca_job(spark, data_dir):
-    return _Context(spark, data_dir).staged.ruca
+    return _written(spark, _Context(spark, data_dir).staged.ruca, "staging/rural_urban_codes")
 
 
 def stage_population_job(spark, data_dir):
-    return _Context(spark, data_dir).staged.population
+    return _written(spark, _Context(spark, data_dir).staged.population, "staging/population")
 
 
 def stage_population_literal_job(spark, data_dir):
@@ -65,7 +71,7 @@ def stage_population_literal_job(spark, data_dir):
 
 
 def stage_utilization_job(spark, data_dir):
-    return _Context(spark, data_dir).staged.utilization
+    return _written(spark, _Context(spark, data_dir).staged.utilization, "staging/medicare_utilization")
 
 
 def stage_utilization_literal_job(spark, data_dir):
@@ -73,13 +79,13 @@ def stage_utilization_literal_job(spark, data_dir):
 
 
 def stage_spending_job(spark, data_dir):
-    return _Context(spark, data_dir).staged.spending
+    return _written(spark, _Context(spark, data_dir).staged.spending, "staging/va_spending")
 
 
 # Marts ----------------------------------------------------------------------
 
 def provider_network_summary_job(spark, data_dir):
-    return _Context(spark, data_dir).marts.county
+    return _written(spark, _Context(spark, data_dir).marts.county, "analytics/provider_network_summary")
 
 
 def provider_network_summary_literal_job(spark, data_dir):
@@ -88,15 +94,15 @@ def provider_network_summary_literal_job(spark, data_dir):
 
 
 def rural_access_gaps_job(spark, data_dir):
-    return _Context(spark, data_dir).marts.zip
+    return _written(spark, _Context(spark, data_dir).marts.zip, "analytics/rural_access_gaps")
 
 
 def provider_service_patterns_job(spark, data_dir):
-    return _Context(spark, data_dir).marts.provider
+    return _written(spark, _Context(spark, data_dir).marts.provider, "analytics/provider_service_patterns")
 
 
 def spending_by_region_job(spark, data_dir):
-    return _Context(spark, data_dir).marts.state
+    return _written(spark, _Context(spark, data_dir).marts.state, "analytics/spending_by_region")
 
 
 # Rural access reports ------------------------------------------------------
@@ -401,8 +407,33 @@ def read_facility_features_job(spark, data_dir):
 
 
 def latest_utilization_lines_job(spark, data_dir):
+    """Merge each delivered file into the current-lines table, in landing order.
+
+    The staged lines are first written once as a table partitioned by
+    delivered file, so each merge reads only its own delivery.
+    """
     lines = Feeds.from_folder(spark, data_dir).provider_lines
-    return latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",)))
+    staged = S.stage_utilization(lines, AS_OF, keep=("landed_at", "source_file"))
+    run = new_run_folder(spark, "warehouse")
+    landed = f"{run}/staging/utilization_by_delivery"
+    staged.write.partitionBy("source_file").mode("overwrite").parquet(landed)
+    by_delivery = spark.read.parquet(landed)
+    deliveries = (
+        by_delivery.groupBy("source_file")
+        .agg(F.min("landed_at").alias("_first"), F.collect_set("year").alias("_years"),
+             F.max(F.col("year").isNull()).alias("_null_year"))
+        .orderBy("_first", "source_file").collect()
+    )
+    table = f"{run}/staging/current_utilization_lines"
+    current, held = None, set()
+    for d in deliveries:
+        years = set(d["_years"]) | ({None} if d["_null_year"] else set())
+        delivery = by_delivery.filter(F.col("source_file").eqNullSafe(F.lit(d["source_file"])))
+        current = merge_delivery(spark, table, delivery, years=years, held=held)
+        held |= years
+    if current is None:
+        return latest_lines(staged)
+    return current
 
 
 def quality_report_job(spark, data_dir):

@@ -34,36 +34,56 @@ def latest_lines(staged: DataFrame) -> DataFrame:
     return deduplicate(lines, list(LINE_KEY), list(_RANKED)).select(*OUTPUT_COLUMNS)
 
 
-def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) -> DataFrame:
-    """Merge one staged delivery into the current-lines table at ``table_path``.
+def _year_filter(years: set) -> F.Column:
+    known = [y for y in years if y is not None]
+    cond = F.col("year").isin(known) if known else F.lit(False)
+    return cond | F.col("year").isNull() if None in years else cond
 
-    The table is partitioned by ``year``; only the years the delivery touches
-    are read (partition pruning), merged and rewritten (dynamic partition
-    overwrite), so a restatement of one year never rewrites the others.  The
-    merged rows are checkpointed to the session's reliable checkpoint folder
-    before the write, because the write replaces the files they were read
-    from.  Returns the whole table as written.
-    """
-    shared_work_root(spark)
-    new = latest_lines(delivery)
-    try:
-        current = spark.read.parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
-            raise
-        current = None
-    if current is None:
-        new.write.partitionBy("year").mode("overwrite").parquet(table_path)
-        return spark.read.parquet(table_path).select(*OUTPUT_COLUMNS)
-    years = new.select("year").distinct()
-    touched = current.join(years, current["year"].eqNullSafe(years["year"]), "left_semi")
-    merged = latest_lines(touched.select(*OUTPUT_COLUMNS).unionByName(new)).checkpoint()
+
+def _write_years(spark: SparkSession, df: DataFrame, table_path: str) -> None:
+    """Replace only the ``year`` partitions present in ``df`` (dynamic overwrite)."""
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.partitionBy("year").mode("overwrite").parquet(table_path)
+        df.write.partitionBy("year").mode("overwrite").parquet(table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
+                   years: set | None = None, held: set | None = None) -> DataFrame:
+    """Merge one staged delivery into the current-lines table at ``table_path``.
+
+    The table is partitioned by ``year``.  A delivery of years the table does
+    not hold yet is simply added as new partitions.  Otherwise only the years
+    the delivery touches are read (partition pruning), merged and rewritten
+    (dynamic partition overwrite), so a restatement of one year never
+    rewrites the others; the merged rows are checkpointed to the session's
+    reliable checkpoint folder first, because the write replaces the files
+    they were read from.  The lists of years involved are tiny and are the
+    only things brought to the driver; a caller that already knows them (the
+    delivery's ``years``, the years the table ``held``) passes them in.
+    Returns the whole table as written.
+    """
+    shared_work_root(spark)
+    new = latest_lines(delivery)
+    if years is None:
+        years = {r["year"] for r in delivery.select("year").distinct().collect()}
+    if held is None:
+        try:
+            held = {r["year"] for r in spark.read.parquet(table_path).select("year").distinct().collect()}
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
+                raise
+            held = set()
+    touched = set(years) & set(held)
+    if not touched:
+        _write_years(spark, new, table_path)
+    else:
+        current = spark.read.parquet(table_path)
+        old = current.filter(_year_filter(touched)).select(*OUTPUT_COLUMNS)
+        merged = latest_lines(old.unionByName(new)).checkpoint()
+        _write_years(spark, merged, table_path)
     return spark.read.parquet(table_path).select(*OUTPUT_COLUMNS)
 
 
