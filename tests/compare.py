@@ -87,3 +87,10 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False) -
             f"{len(got)} rows vs {len(exp)}; missing {list(missing.items())[:5]}; "
             f"extra {list(extra.items())[:5]}"
         )
+
+
+def same_rows(a, b) -> bool:
+    """Equal multisets of rows, allowing a half-way rounding difference per value."""
+    ra, rb = Counter(normalise(a)), Counter(normalise(b))
+    missing, extra = _pair_half_way(rb - ra, ra - rb)
+    return not missing and not extra

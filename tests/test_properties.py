@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
-from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from caregap.plans import layers
 from caregap.sources.feeds import Feeds
 from caregap.sources.schemas import PROVIDER_LINES
 from caregap.streaming.utilization import stage_utilization_stream
-from compare import normalise
+from compare import same_rows
 from conftest import data_root
 
 
@@ -46,10 +45,9 @@ def test_marts_do_not_depend_on_partitioning(spark):
     for parts in ("1", "7"):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
         _, _, marts = _staged(spark)
-        results.append([Counter(normalise(m.collect()))
-                        for m in (marts.zip, marts.provider, marts.state, marts.county)])
+        results.append([m.collect() for m in (marts.zip, marts.provider, marts.state, marts.county)])
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert results[0] == results[1]
+    assert all(same_rows(a, b) for a, b in zip(*results))
 
 
 def test_stream_resumes_without_loss_or_repeats(spark):
