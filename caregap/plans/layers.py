@@ -56,8 +56,10 @@ class Staged:
 class Marts:
     """The four marts, each planned from the staging tables on first use."""
 
-    def __init__(self, staged: Staged, zip_geo, as_of=None):
+    def __init__(self, staged: Staged | None, zip_geo=None, as_of=None, **tables: DataFrame):
         self._staged, self._zip_geo, self._as_of = staged, zip_geo, as_of
+        for name, df in tables.items():
+            self.__dict__[name] = df
 
     @cached_property
     def county(self) -> DataFrame:
@@ -184,6 +186,22 @@ def build_marts_layer(staging: dict[str, DataFrame], zip_geo: DataFrame, warehou
     return _write_layer(tables, warehouse, "analytics")
 
 
+def stored_marts(spark: SparkSession, warehouse: str) -> Marts:
+    """The four marts as written by ``refresh_layers`` under ``warehouse``.
+
+    Reports run on these exactly as on planned marts, reading the small mart
+    tables instead of recomputing them from the feeds.
+    """
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(_table_path(warehouse, "analytics", name))
+
+    return Marts(
+        None,
+        county=table("provider_network_summary"), zip=table("rural_access_gaps"),
+        provider=table("provider_service_patterns"), state=table("spending_by_region"),
+    )
+
+
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame], layer: str | None = None) -> DataFrame:
     """(layer?, table_name, row_count) for each written table."""
     return _count_rows(spark, tables, layer)

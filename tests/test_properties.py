@@ -72,3 +72,16 @@ def test_stream_resumes_without_loss_or_repeats(spark):
     rerun = stage_utilization_stream(spark, f"{landing}/*/*.parquet", table, checkpoint)
     assert rerun.count() == 12
     assert sorted(r["year"] for r in rerun.select("year").distinct().collect()) == [2019, 2020, 2021]
+
+
+def test_reports_over_stored_marts_match_planned(spark):
+    from caregap.plans import access, network
+
+    feeds, _, planned = _staged(spark, "sf0.01")
+    warehouse = tempfile.mkdtemp(prefix="caregap-wh-")
+    layers.refresh_layers(spark, feeds, warehouse, "2025-01-01").collect()
+    stored = layers.stored_marts(spark, warehouse)
+    assert same_rows(access.high_priority_zips(stored.zip).collect(),
+                     access.high_priority_zips(planned.zip).collect())
+    assert same_rows(network.provider_concentration(stored.provider).collect(),
+                     network.provider_concentration(planned.provider).collect())
