@@ -212,8 +212,8 @@ def underserved_zips(zip_mart: DataFrame, limit: int = 100,
                      min_providers_for_ratio: int = 1) -> DataFrame:
     """High then medium priority ZIPs by beneficiaries, first ``limit``.
 
-    ``min_providers_for_ratio=2`` blanks the ratio for one-provider ZIPs, as
-    the original export's divisor guard did.
+    ``min_providers_for_ratio=2`` blanks the ratio for one-provider ZIPs, the
+    literal export form's divisor guard.
     """
     tier_rank = F.when(F.col("priority_tier") == HIGH, 0).otherwise(1)
     return (

@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the same Parquet tables and compare rows."""
+"""Run expected-result SQL on DuckDB over the same Parquet tables and compare rows."""
 
 from __future__ import annotations
 

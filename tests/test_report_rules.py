@@ -112,9 +112,9 @@ def test_spending_categories_and_national_mean(spark):
     assert cats == {"A": "Moderate Spending", "B": "Low Spending", "C": "Low Spending"}
     national = _states(spark, [("A", 10, 0.0, 0), ("B", 10, 0.0, 0), ("C", 10, 1.0, 10),
                                ("D", 10, 1.0, 20)])
-    verdict = {r["state_name"]: r["vs_national_avg"]
+    standing = {r["state_name"]: r["vs_national_avg"]
                for r in spending.spending_vs_national(national).collect()}
-    assert verdict == {"C": "Above Average", "D": "Above Average"}
+    assert standing == {"C": "Above Average", "D": "Above Average"}
 
 
 def test_rural_charge_premium_difference(spark):

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL on DuckDB.
+"""Every query with expected-result SQL returns the same rows as that SQL on DuckDB.
 
 The comparison runs on the 0.01 sample and on the small ``odd`` copy of the
 tables, which holds nulls, repeated rows and repeated keys.
@@ -20,7 +20,7 @@ NAMES = oracle.names()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, name, folder):
+def test_report_matches_expected_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     job = getattr(jobs, f"{name}_job")
     assert_same_rows(job(spark, data_dir), data_dir, oracle.query(name))
