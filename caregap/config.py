@@ -24,14 +24,20 @@ def as_date(value: _dt.date | str | None) -> _dt.date:
 def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Otherwise the
-    session's warehouse folder is used and registered as the checkpoint
-    folder, so that ``DataFrame.checkpoint`` works on every session.
+    Uses the session's checkpoint folder when one is set, programmatically or
+    through ``spark.checkpoint.dir``.  Otherwise a folder under the session's
+    warehouse is registered as the checkpoint folder, so that
+    ``DataFrame.checkpoint`` works on every session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    else:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/caregap_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
