@@ -80,7 +80,8 @@ def _elderly(pop: F.Column, share: Decimal) -> F.Column:
 
 
 def _is_state_total(county: F.Column) -> F.Column:
-    return strip_space(county).rlike("^0+$")
+    """A county code whose digits read as the number 0 (``000``, ``0``)."""
+    return F.regexp_replace(county, "[^0-9]", "").rlike("^0+$")
 
 
 def stage_population(population: DataFrame, as_of=None, elderly_share=ELDERLY_SHARE,

@@ -53,7 +53,7 @@ stage_population AS (
         DATE '2025-01-01' AS load_date
     FROM population_padded
     WHERE COUNTY IS NOT NULL
-      AND NOT regexp_matches(regexp_replace(COUNTY, '^\s+|\s+$', '', 'g'), '^0+$')
+      AND NOT regexp_matches(regexp_replace(COUNTY, '[^0-9]', '', 'g'), '^0+$')
 ),
 stage_population_literal AS (
     SELECT
