@@ -133,3 +133,24 @@ def test_missing_feeds(spark, folder):
     os.remove(os.path.join(landing, "zip_geo.parquet"))
     with pytest.raises(MissingFeedError, match="zip_geo"):
         Feeds.from_folder(spark, landing).zip_geo
+
+
+def test_export_writes_one_ordered_file(spark, folder):
+    import csv as _csv
+    import glob
+
+    from caregap.sources.writers import export_csv
+
+    # Made-up rows, spread over several partitions before the sort.
+    df = spark.createDataFrame([(f"s{i:03d}", float(i % 17), None if i % 5 else "")
+                                for i in range(300)], "name string, amount double, note string")
+    ordered = df.repartition(6).orderBy(df.amount.desc(), df.name)
+    back = export_csv(ordered, f"{folder}/export")
+    files = glob.glob(f"{folder}/export/*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="") as handle:
+        rows = list(_csv.reader(handle))
+    assert rows[0] == ["name", "amount", "note"]
+    expected = [(r["name"], r["amount"], r["note"]) for r in ordered.collect()]
+    assert [r[0] for r in rows[1:]] == [e[0] for e in expected]
+    assert [tuple(r) for r in back.collect()] == expected
