@@ -12,15 +12,37 @@ import duckdb
 from caregap.sources.feeds import FEED_NAMES
 
 
-def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def _relation(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in FEED_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    rel = con.sql(sql)
+    return con.sql(sql)
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = _relation(data_dir, sql)
     return rel.columns, rel.fetchall()
 
 
+_TYPE_NAMES = {"StringType()": "VARCHAR", "IntegerType()": "INTEGER", "LongType()": "BIGINT",
+               "DoubleType()": "DOUBLE", "DateType()": "DATE", "TimestampType()": "TIMESTAMP",
+               "BooleanType()": "BOOLEAN"}
+
+
+def spark_type_names(schema) -> list[str]:
+    """Spark column types spelt as DuckDB spells them."""
+    out = []
+    for f in schema.fields:
+        t = str(f.dataType)
+        out.append(_TYPE_NAMES.get(t, t.replace("DecimalType(", "DECIMAL(").replace(" ", "")))
+    return out
+
+
+def duckdb_type_names(data_dir: str, sql: str) -> list[str]:
+    return [str(t).replace(" ", "") for t in _relation(data_dir, sql).types]
+
+
 def _norm(v, places: int = 6):
     if v is None:
         return None

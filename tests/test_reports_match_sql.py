@@ -12,7 +12,7 @@ import pytest
 
 from caregap import jobs
 from caregap.plans import oracle
-from compare import assert_same_rows
+from compare import assert_same_rows, duckdb_type_names, spark_type_names
 from conftest import data_root
 
 NAMES = oracle.names()
@@ -24,3 +24,10 @@ def test_report_matches_expected_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     job = getattr(jobs, f"{name}_job")
     assert_same_rows(job(spark, data_dir), data_dir, oracle.query(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_column_types_match_expected_sql(spark, name):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    df = getattr(jobs, f"{name}_job")(spark, data_dir)
+    assert spark_type_names(df.schema) == duckdb_type_names(data_dir, oracle.query(name))
