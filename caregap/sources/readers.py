@@ -71,7 +71,7 @@ def keep_utilization_columns(lines: DataFrame,
 
 
 # Most columns a delivered CSV file may have; later fields are ignored.
-MAX_CSV_COLUMNS = 128
+MAX_CSV_COLUMNS = 64
 
 # Null marker for the CSV parser: a character that never occurs in the feeds,
 # so only an empty unquoted field is null and a quoted empty field ("") stays
@@ -84,23 +84,26 @@ NO_NULL_TOKEN = "\u0000"
 MAX_BROADCAST_FILES = 20_000
 
 
-def _wide_text_schema(n: int = MAX_CSV_COLUMNS) -> T.StructType:
+def _wide_text_schema(n: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(n)])
 
 
-def csv_lines_with_headers(spark: SparkSession, paths: str | list[str],
-                           encoding: str = "UTF-8", comment: str | None = None) -> DataFrame:
-    """All lines of the files as text arrays, each with its own file's header.
+def csv_lines_with_headers(spark: SparkSession, paths: str | list[str], names: list[str],
+                           encoding: str = "UTF-8", comment: str | None = None,
+                           max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
+    """Data lines of CSV files, each with the positions of ``names`` in its file's header.
 
     The files are read in one splittable scan with no header handling, so
     every line, headers included, becomes a row of text fields.  The first
     line of each file (the smallest row id within the file's first split;
-    ids grow in reading order within a task) is its header.  Headers form a
-    table with one row per file, which is joined back by file path.  Data
-    lines come out as (file_path, line_id, header array, values array).
+    ids grow in reading order within a task) is its header.  The header
+    table has one row per file and holds, for each wanted name, its field
+    position in that file (0 when absent); it is joined back by file path,
+    so each line only indexes into its own fields.  Output: ``_pos_<i>``
+    positions and the ``values`` array of every data line.
     """
     reader = (
-        spark.read.schema(_wide_text_schema()).option("header", False)
+        spark.read.schema(_wide_text_schema(max_columns)).option("header", False)
         .option("escape", '"').option("encoding", encoding).option("mode", "PERMISSIVE")
         .option("nullValue", NO_NULL_TOKEN)
     )
@@ -112,34 +115,36 @@ def csv_lines_with_headers(spark: SparkSession, paths: str | list[str],
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("line_id"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)]).alias("values"),
+            F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("values"),
         )
     )
     headers = (
         raw.filter(F.col("_block") == 0)
         .groupBy("file_path")
         .agg(F.min_by(F.struct("line_id", "values"), "line_id").alias("h"))
-        .select("file_path", F.col("h.line_id").alias("header_id"),
-                F.col("h.values").alias("header"))
+        .select(
+            "file_path", F.col("h.line_id").alias("header_id"),
+            *[F.array_position(F.col("h.values"), n).cast("int").alias(f"_pos_{i}")
+              for i, n in enumerate(names)],
+        )
     )
     if len(raw.inputFiles()) <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
     return (
         raw.join(headers, "file_path")
         .filter(F.col("line_id") != F.col("header_id"))
-        .select("file_path", "line_id", "header_id", "header", "values")
+        .select("values", *[f"_pos_{i}" for i in range(len(names))])
     )
 
 
 def bind_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Pick each declared column from the field at its name's header position.
+    """Take each declared column from its field position; cast to the declared type.
 
-    A name absent from a file's header gives null; text columns keep their
-    exact text and other columns are cast to the declared type.
+    A name absent from a file's header gives null; text keeps its exact form.
     """
     cols = []
-    for f in schema.fields:
-        pos = F.array_position(F.col("header"), f.name).cast("int")
+    for i, f in enumerate(schema.fields):
+        pos = F.col(f"_pos_{i}")
         value = F.when(pos > 0, F.element_at(F.col("values"), pos))
         if not isinstance(f.dataType, T.StringType):
             value = value.cast(f.dataType)
@@ -157,7 +162,8 @@ def read_csv_text(spark: SparkSession, paths: str | list[str], schema: T.StructT
     unquoted fields become null; quoted fields keep commas, doubled quotes
     and surrounding spaces.
     """
-    return bind_by_header(csv_lines_with_headers(spark, paths, encoding), schema)
+    lines = csv_lines_with_headers(spark, paths, schema.names, encoding)
+    return bind_by_header(lines, schema)
 
 
 CSV_FEED = schemas.COUNTY_SPENDING
@@ -343,7 +349,7 @@ def read_or_empty(spark: SparkSession, path: str,
     with exactly the declared columns, which later stages accept.
     """
     try:
-        lines = csv_lines_with_headers(spark, path, comment="#")
+        lines = csv_lines_with_headers(spark, path, schema.names, comment="#")
     except Exception as exc:
         if _is_missing(exc):
             return spark.createDataFrame([], schema)
