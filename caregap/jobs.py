@@ -610,3 +610,10 @@ def restatement_impact_job(spark, data_dir):
     """Per data year, what restated deliveries changed against the first delivery."""
     lines = Feeds.from_folder(spark, data_dir).provider_lines
     return metrics.restatement_impact(S.stage_utilization(lines, AS_OF, keep=("landed_at",)))
+
+
+def provider_year_changes_job(spark, data_dir):
+    """Per provider and data year, services and beneficiaries against the year before."""
+    lines = Feeds.from_folder(spark, data_dir).provider_lines
+    current = latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",)))
+    return metrics.provider_year_changes(current)

@@ -338,3 +338,26 @@ def restatement_impact(staged_lines: DataFrame) -> DataFrame:
         "first_allowed_cost", "current_allowed_cost",
         (F.col("current_allowed_cost") - F.col("first_allowed_cost")).alias("allowed_cost_change"),
     )
+
+
+def provider_year_changes(current_lines: DataFrame) -> DataFrame:
+    """Per provider and data year: services, beneficiaries and the yearly change.
+
+    Built on the current lines (one per provider, procedure, year and place,
+    restatements resolved), so a restated year is counted once.  The yearly
+    comparison is a window per provider over at most a handful of data years.
+    """
+    per_year = current_lines.groupBy("npi", "year").agg(
+        F.sum("service_count").cast("long").alias("services"),
+        F.sum("beneficiary_count").cast("long").alias("beneficiaries"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    order = Window.partitionBy("npi").orderBy("year")
+    consecutive = F.lag("year").over(order) == F.col("year") - 1
+    return per_year.select(
+        "npi", "year", "lines", "services", "beneficiaries",
+        F.when(consecutive, F.col("services") - F.lag("services").over(order))
+        .alias("services_change"),
+        F.when(consecutive, F.col("beneficiaries") - F.lag("beneficiaries").over(order))
+        .alias("beneficiaries_change"),
+    )
