@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.config import as_date
 from caregap.operators import marts as M
 from caregap.operators import staging as S
 from caregap.sources.feeds import Feeds

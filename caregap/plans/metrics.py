@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregap.functions.numeric import mean, ratio
+from caregap.functions.numeric import ratio
 
 
 def _with_previous(df: DataFrame, keys: list[str], year: str, value: str) -> DataFrame:

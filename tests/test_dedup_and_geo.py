@@ -8,7 +8,6 @@ import os
 import random
 import tempfile
 
-from pyspark.sql import functions as F
 
 from caregap.operators.dedup import OUTPUT_COLUMNS, latest_lines, merge_delivery
 from caregap.operators.geo import EARTH_RADIUS_MILES, nearest_facility
