@@ -40,14 +40,12 @@ def _year_filter(years: set) -> F.Column:
     return cond | F.col("year").isNull() if None in years else cond
 
 
-def _write_years(spark: SparkSession, df: DataFrame, table_path: str) -> None:
+def _write_years(df: DataFrame, table_path: str) -> None:
     """Replace only the ``year`` partitions present in ``df`` (dynamic overwrite)."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.partitionBy("year").mode("overwrite").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.write.partitionBy("year").mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").parquet(table_path)
+    )
 
 
 def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
@@ -78,12 +76,12 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
             held = set()
     touched = set(years) & set(held)
     if not touched:
-        _write_years(spark, new, table_path)
+        _write_years(new, table_path)
     else:
         current = spark.read.parquet(table_path)
         old = current.filter(_year_filter(touched)).select(*OUTPUT_COLUMNS)
         merged = latest_lines(old.unionByName(new)).checkpoint()
-        _write_years(spark, merged, table_path)
+        _write_years(merged, table_path)
     return spark.read.parquet(table_path).select(*OUTPUT_COLUMNS)
 
 
