@@ -46,10 +46,11 @@ class _Context:
         return S.stage_population_literal(self.feeds.county_population, self.as_of)
 
 
-def _written(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, table: str,
+             partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a staging or mart table under a fresh warehouse folder, replacing
     any previous table at that path, and return it as written."""
-    return replace_table(df, f"{new_run_folder(spark, 'warehouse')}/{table}")
+    return replace_table(df, f"{new_run_folder(spark, 'warehouse')}/{table}", partition_by)
 
 
 # Staging --------------------------------------------------------------------
@@ -76,7 +77,8 @@ def stage_population_literal_job(spark, data_dir):
 
 def stage_utilization_job(spark, data_dir):
     """Staged utilization lines with clean ids, names, states and ZIPs, written out."""
-    return _written(spark, _Context(spark, data_dir).staged.utilization, "staging/medicare_utilization")
+    return _written(spark, _Context(spark, data_dir).staged.utilization,
+                    "staging/medicare_utilization", ("year",))
 
 
 def stage_utilization_literal_job(spark, data_dir):

@@ -106,6 +106,10 @@ def _table_path(warehouse: str, layer: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{layer}/{name}"
 
 
+# Tables laid out in folders by a column, for partition pruning.
+PARTITIONED_BY = {"medicare_utilization": ("year",)}
+
+
 def _write_layer(tables: dict[str, DataFrame], warehouse: str, layer: str) -> dict[str, DataFrame]:
     """Write a layer's tables as concurrent Spark jobs and return them read back.
 
@@ -117,7 +121,8 @@ def _write_layer(tables: dict[str, DataFrame], warehouse: str, layer: str) -> di
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = {
-            name: pool.submit(replace_table, df, _table_path(warehouse, layer, name))
+            name: pool.submit(replace_table, df, _table_path(warehouse, layer, name),
+                              PARTITIONED_BY.get(name, ()))
             for name, df in tables.items()
         }
         return {name: f.result() for name, f in futures.items()}

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the Parquet table at ``path``, replacing the previous one,
-    and return the written table read back.
+    and return the written table read back (columns in their original order).
+
+    ``partition_by`` lays the table out in folders by those columns, so
+    readers filtering on them skip the other folders.
 
     Reading the written files back cuts the lineage, so later layers start
     from stored data rather than recomputing (and a lost executor only costs
     the tasks of the current layer).
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    # The declared schema also reads an empty partitioned table (no data files).
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
