@@ -39,3 +39,11 @@ def test_zip_mart_reads_only_needed_columns(spark, capsys):
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     util = [s for s in scans if "Rndrng_NPI" in s]
     assert util and all("HCPCS_Desc" not in s and "Avg_Mdcr_Pymt_Amt" not in s for s in util)
+
+
+def test_staged_utilization_prunes_by_year(spark, capsys):
+    from pyspark.sql import functions as F
+
+    staged = jobs.stage_utilization_job(spark, os.path.join(data_root(), "sf0.001"))
+    plan = _plan(staged.filter(F.col("year") == 2021), capsys)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
