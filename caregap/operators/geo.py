@@ -5,7 +5,8 @@ cell.  The nearest facility found there is certain when it is no farther
 than the shortest distance from the ZIP to anything outside the block (a
 lower bound computed from the block's edges).  ZIPs left uncertain, or with
 no facility in their block, search again on a coarser grid.  The search
-starts at the grid whose cells match the facilities' typical spacing.
+starts at the coarsest grid whose busiest cell still holds few facilities,
+and facilities at the same point are collapsed to the smallest id.
 Each round is one equi-join on the cell id plus a minimum per ZIP, so a ZIP
 only ever meets the facilities of nine cells; after the last level (whose
 block spans the globe) every ZIP is settled.  The pending ZIPs of each round
@@ -83,25 +84,31 @@ def _check_levels(levels: tuple[float, ...]) -> None:
         raise ValueError("the coarsest grid level must have a block spanning the globe")
 
 
-def starting_level(sites: DataFrame, levels: tuple[float, ...]) -> int:
-    """Index of the first grid level worth searching.
+# Most facilities one grid cell may hold at the level the search starts on,
+# so a ZIP's first 3 x 3 block meets at most nine times this many.
+MAX_SITES_PER_CELL = 64
 
-    The typical spacing of facilities is the square root of their bounding
-    box's area per facility; finer grids than that mostly find empty blocks,
-    so the search starts at the largest level not above the spacing.  One
-    aggregate over the facility table, which is bounded by geography.
+
+def starting_level(sites: DataFrame, levels: tuple[float, ...],
+                   max_per_cell: int = MAX_SITES_PER_CELL) -> int:
+    """Index of the coarsest grid level whose busiest cell holds at most
+    ``max_per_cell`` facilities (the finest level when none does).
+
+    Coarser starts settle more ZIPs in the first round; the bound keeps the
+    pairs formed in any block small even when facilities cluster.  One
+    aggregation over the facility table (bounded by geography) gives the
+    busiest cell of every level at once.
     """
-    box = sites.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max("f_lat") - F.min("f_lat")).alias("h"),
-        (F.max("f_lon") - F.min("f_lon")).alias("w"),
-    ).first()
-    if not box or not box["n"]:
-        return len(levels) - 1
-    spacing = ((max(box["h"], levels[0]) * max(box["w"], levels[0])) / box["n"]) ** 0.5
+    per_level = sites.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("level"), _cell(F.col("f_lat"), size).alias("ci"),
+                 _cell(F.col("f_lon"), size).alias("cj"))
+        for i, size in enumerate(levels)
+    ])).alias("c")).groupBy("c.level", "c.ci", "c.cj").count()
+    busiest = {r["level"]: r["m"] for r in
+               per_level.groupBy("level").agg(F.max("count").alias("m")).collect()}
     start = 0
-    for i, size in enumerate(levels):
-        if size <= spacing:
+    for i in range(len(levels)):
+        if busiest.get(i, 0) <= max_per_cell:
             start = i
     return start
 
@@ -116,10 +123,12 @@ def nearest_facility(zip_geo: DataFrame, facilities: DataFrame,
     """
     spark = zip_geo.sparkSession
     shared_work_root(spark)
+    # Facilities at the same point tie on every distance, so only the
+    # smallest id of each point can win.
     sites = (
         facilities.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .select("facility_id", F.col("latitude").alias("f_lat"), F.col("longitude").alias("f_lon"))
-        .distinct()
+        .groupBy(F.col("latitude").alias("f_lat"), F.col("longitude").alias("f_lon"))
+        .agg(F.min("facility_id").alias("facility_id"))
     )
     pending = zip_geo.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "zip_code", F.col("latitude").alias("z_lat"), F.col("longitude").alias("z_lon")

@@ -8,6 +8,8 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 
 from caregap.operators.dedup import OUTPUT_COLUMNS, latest_lines, merge_delivery
 from caregap.operators.geo import EARTH_RADIUS_MILES, nearest_facility
@@ -108,3 +110,25 @@ def test_deduplicate_keeps_greatest_preference(spark):
     )
     got = {r["k"]: tuple(r) for r in deduplicate(df, ["k"], ["v"]).collect()}
     assert got == {"a": ("a", 3, "z"), None: (None, 2, "p")}
+
+
+def test_nearest_facility_with_clustered_sites(spark):
+    from caregap.operators.geo import GRID_LEVELS, starting_level
+
+    rnd = random.Random(9)
+    # A third of the sites share one point; the smallest id there must win.
+    sites = [(f"C{i:03d}", 40.0, -100.0) for i in range(200)]
+    sites += [(f"S{i:03d}", rnd.uniform(25, 49), rnd.uniform(-125, -67)) for i in range(400)]
+    zips = [(f"{i:05d}", rnd.uniform(24, 50), rnd.uniform(-126, -66)) for i in range(300)]
+    zips.append(("99999", 40.0, -100.0001))
+    zdf = spark.createDataFrame(zips, "zip_code string, latitude double, longitude double")
+    fdf = spark.createDataFrame(sites, "facility_id string, latitude double, longitude double")
+    got = {r["zip_code"]: (r["distance_miles"], r["facility_id"])
+           for r in nearest_facility(zdf, fdf).collect()}
+    want = _brute(zips, sites)
+    for z, (d, f) in want.items():
+        assert abs(got[z][0] - d) < 1e-6 and got[z][1] == f, (z, got[z], (d, f))
+    assert got["99999"][1] == "C000"
+    sites_df = fdf.groupBy(F.col("latitude").alias("f_lat"), F.col("longitude").alias("f_lon")).agg(
+        F.min("facility_id").alias("facility_id"))
+    assert GRID_LEVELS[starting_level(sites_df, GRID_LEVELS)] <= 7.2
