@@ -119,15 +119,21 @@ def _gap_report(groups: DataFrame, providers: DataFrame, link: str,
                 max_rate: float) -> DataFrame:
     """Distinct providers per county group, linked through column ``link``.
 
-    ``groups`` holds (state_name, county_name, population_65plus, link) and
-    ``providers`` distinct (link, npi) pairs, both already reduced, so the
-    large utilization side is aggregated before it meets the counties.
+    ``groups`` holds (state_name, county_name, population_65plus, link), one
+    row per county, so it is bounded by geography and broadcast; the
+    (link, npi) pairs, which grow with the data, stream through that
+    broadcast join without being shuffled by county, and the distinct count
+    per group is a two-phase aggregation.  The small per-group counts are
+    then joined back onto every group, a group without providers counting 0.
     """
     keys = ["state_name", "county_name", "population_65plus"]
-    counted = (
-        groups.join(providers, link, "left")
+    counts = (
+        providers.join(F.broadcast(groups), link)
         .groupBy(*keys)
-        .agg(F.count_distinct("npi").alias("provider_count"))
+        .agg(F.count_distinct("npi").alias("_n"))
+    )
+    counted = groups.select(*keys).distinct().join(counts, keys, "left").select(
+        *keys, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("provider_count")
     )
     rate = ratio(F.col("provider_count") * 1000, F.col("population_65plus"))
     return (
@@ -149,7 +155,7 @@ def county_provider_gaps(county_mart: DataFrame, utilization: DataFrame, zip_geo
     """Counties with many elderly and fewer than ``max_rate`` providers per 1,000.
 
     Providers are placed in counties by their ZIP through the ZIP-to-county
-    table; the (county, provider) pairs are made distinct before the join.
+    table; repeated (county, provider) pairs are removed by the distinct count.
     """
     groups = county_mart.filter(F.col("population_65plus") > min_elderly).select(
         "state_name", "county_name", "population_65plus", "county_fips"
@@ -158,7 +164,6 @@ def county_provider_gaps(county_mart: DataFrame, utilization: DataFrame, zip_geo
         utilization.select("zip_code", "npi")
         .join(zip_geo.select("zip_code", "county_fips"), "zip_code")
         .select("county_fips", "npi")
-        .distinct()
     )
     return _gap_report(groups, pairs, "county_fips", max_rate)
 
@@ -171,7 +176,7 @@ def county_provider_gaps_literal(county_mart: DataFrame, utilization_literal: Da
         "state_name", "county_name", "population_65plus",
         F.col("state_fips").alias("_link"),
     )
-    pairs = utilization_literal.select(F.col("state").alias("_link"), "npi").distinct()
+    pairs = utilization_literal.select(F.col("state").alias("_link"), "npi")
     return _gap_report(groups, pairs, "_link", max_rate)
 
 
