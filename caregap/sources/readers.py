@@ -313,6 +313,24 @@ def _is_missing(exc: Exception) -> bool:
 ZIP_MAGIC = b"PK\x03\x04"
 
 
+def _first_bytes(n: int):
+    """mapInPandas function: the first ``n`` bytes of each listed file."""
+    import pandas as pd
+
+    def run(batches):
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            heads = []
+            for path in batch["path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                with filesystem.open_input_stream(inner) as stream:
+                    heads.append(stream.read(n))
+            yield pd.DataFrame({"path": list(batch["path"]), "head": heads})
+
+    return run
+
+
 def read_first_available(spark: SparkSession, candidates: list[str],
                          schema: T.StructType = schemas.RUCA_ZIPS,
                          feed: str = "rurality") -> DataFrame:
@@ -324,9 +342,10 @@ def read_first_available(spark: SparkSession, candidates: list[str],
     """
     for path in candidates:
         try:
+            # Listing a file reads no content; only its first bytes are read, in a task.
             head = (
-                spark.read.format("binaryFile").load(path)
-                .select(F.substring("content", 1, 4).alias("head")).first()
+                spark.read.format("binaryFile").load(path).select("path")
+                .mapInPandas(_first_bytes(len(ZIP_MAGIC)), "path string, head binary").first()
             )
         except Exception as exc:
             if _is_missing(exc):
