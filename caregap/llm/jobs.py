@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caregap.llm import decontamination, line_chunks, near_duplicates, packing, secret_ledger
-from caregap.llm.common import read_table
+from caregap.llm import (
+    decontamination, language_mixture, line_chunks, near_duplicates, packing, secret_ledger, toxic_segments,
+)
+from caregap.llm.common import fold_of, read_table
 
 
 def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,21 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicates.near_duplicate_groups(
         read_table(spark, data_dir, "documents"), percent=80, shingle_words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four folds of five."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = toxic_segments.fit(docs, labels.where(fold_of("doc_id", 5) != 0))
+    return toxic_segments.score_documents(docs, model).select(
+        "doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language, learned from two folds of three."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_mixture.fit(docs.where(fold_of("doc_id", 3) != 1))
+    return language_mixture.identify(docs, model).select(
+        "doc_id", (fold_of("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score",
+        F.array_join(F.transform("languages", lambda s: s["lang"]), ",").alias("languages"))
