@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +44,10 @@ class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit bytes.
 
     For tokenizers whose tokens never cross white space: each distinct word is
-    encoded once and remembered, up to ``memory`` words.
+    encoded once and the first ``memory`` words are remembered.
     """
 
-    def __init__(self, tokenizer_path: str, memory: int = 300_000) -> None:
+    def __init__(self, tokenizer_path: str, memory: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -54,15 +56,22 @@ class WordEncoder:
         self._known: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
+        known = self._known
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = [w for w in set(words) if w not in self._known]
+        new = [w for w in set(words) if w not in known]
         if new:
-            if len(self._known) > self._memory:
-                self._known = {"": b""}
-                new = [w for w in set(words) if w]
             encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self._known.__getitem__, words))
+            found = {w: array("I", e.ids).tobytes() for w, e in zip(new, encoded)}
+            if len(known) >= self._memory:
+                return b"".join([known[w] if w in known else found[w] for w in words])
+            known.update(found)
+        return b"".join(map(known.__getitem__, words))
+
+
+@cache
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_path)
 
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
@@ -84,7 +93,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
