@@ -96,7 +96,9 @@ def drop_repeated_chunks(
 
     # The first copy's text goes to every later copy, to be compared there.
     sources = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("no", "digest")).alias("wanted"))
-    originals = _chunks(texts.join(sources, "doc_id")).select("wanted", _texts_of_chunks().alias("own"))
+    # Both joins with the texts grow with the corpus on either side, so neither
+    # side is ever sent to all executors.
+    originals = _chunks(texts.join(sources.hint("merge"), "doc_id")).select("wanted", _texts_of_chunks().alias("own"))
     originals = originals.select(F.inline(F.transform("wanted", lambda w: F.struct(
         w["digest"].alias("digest"), F.get(F.col("own"), w["no"])["text"].alias("text"),
         F.size("own").alias("of"),
@@ -109,11 +111,10 @@ def drop_repeated_chunks(
     )
 
     # Names that cannot clash with those of ``docs``.
-    wide = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-    )
-    joined = wide.join(dropped, "doc_id", "left")
+    wide = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col(id_col).alias("doc_id"))
+    joined = wide.join(dropped.hint("merge"), "doc_id", "left").select(
+        "row", F.col("row")[text_col].alias("text"), "dropped")
     touched = _chunks(joined).select("row", "text", "lines", "dropped", "chunks",
                                      _texts_of_chunks().alias("own"))
     kept = touched.select("row", "text", "lines", "dropped", F.filter(
