@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caregap.llm import (
-    decontamination, language_mixture, line_chunks, near_duplicates, packing, secret_ledger, toxic_segments,
+    decontamination, forest_search, language_mixture, license_diagonals, line_chunks, near_duplicates,
+    packing, secret_ledger, toxic_segments,
 )
 from caregap.llm.common import fold_of, read_table
 
@@ -84,3 +85,29 @@ def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_mixture.identify(docs, model).select(
         "doc_id", (fold_of("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score",
         F.array_join(F.transform("languages", lambda s: s["lang"]), ",").alias("languages"))
+
+
+def license_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    base = F.col("label").isin([t.label for t in license_diagonals.PHRASES])
+    found = license_diagonals.license_spans(docs).groupBy("doc_id").agg(
+        F.count_if(base).alias("n_base"),
+        F.min(F.when(base, F.col("start"))).alias("first_word"),
+        F.max(F.when(base, F.col("start"))).alias("last_word"),
+        F.array_join(F.array_sort(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+        F.max("score").alias("score"))
+    text = F.coalesce("text", F.lit(""))
+    words = docs.select("doc_id", F.size(license_diagonals.words_of(text)).cast("long").alias("n_words"))
+    return words.join(found, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"),
+        "first_word", "last_word",
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("base_labels", "labels")],
+        F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return forest_search.nearest_neighbours(
+        read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
