@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caregap.llm import (
     decontamination, forest_search, language_mixture, license_diagonals, line_chunks, near_duplicates,
-    packing, secret_ledger, toxic_segments,
+    packing, repeated_passages, secret_ledger, toxic_segments,
 )
 from caregap.llm.common import fold_of, read_table
 
@@ -111,3 +111,9 @@ def neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return forest_search.nearest_neighbours(
         read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 50 bytes that an earlier one holds."""
+    return repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
