@@ -25,9 +25,9 @@ def shared_work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Uses the session's checkpoint folder when one is set, programmatically or
-    through ``spark.checkpoint.dir``.  Otherwise a folder under the session's
-    warehouse is registered as the checkpoint folder, so that
-    ``DataFrame.checkpoint`` works on every session.
+    through ``spark.checkpoint.dir``.  A local session without one uses a folder
+    under its warehouse; on a cluster, where that may be one machine's disk, a
+    missing setting is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -37,6 +37,8 @@ def shared_work_root(spark: SparkSession) -> str:
     if root:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
+    elif not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/caregap_checkpoints"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caregap.operators import marts as M
 from caregap.operators import staging as S
-from caregap.sources.feeds import Feeds
+from caregap.sources.feeds import FEED_NAMES, Feeds
 from caregap.sources.readers import flatten_facility_features, stamp_load
 from caregap.sources.schemas import ROW_COUNTS
 from caregap.sources.writers import replace_table
@@ -212,7 +212,13 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame], layer: str | N
 
 
 def refresh_layers(spark: SparkSession, feeds: Feeds, warehouse: str, as_of=None) -> DataFrame:
-    """Rebuild raw, staging and analytics layers in order; report row counts."""
+    """Rebuild raw, staging and analytics layers in order; report row counts.
+
+    Every table is opened first, so a missing one stops the refresh before
+    anything is written.
+    """
+    for name in FEED_NAMES:
+        feeds.table(name)
     raw = load_raw_layer(feeds, warehouse, as_of)
     staging = build_staging_layer(raw, feeds.state_dim, warehouse, as_of)
     analytics = build_marts_layer(staging, feeds.zip_geo, warehouse, as_of)

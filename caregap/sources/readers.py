@@ -9,6 +9,8 @@ source for, are parsed in Python, one file per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,100 +72,101 @@ def keep_utilization_columns(lines: DataFrame,
     return lines.select(*[F.col(f"`{c}`") for c in allow if c in present])
 
 
-# Most columns a delivered CSV file may have; later fields are ignored.
-MAX_CSV_COLUMNS = 64
-
 # Null marker for the CSV parser: a character that never occurs in the feeds,
 # so only an empty unquoted field is null and a quoted empty field ("") stays
 # an empty text.
 NO_NULL_TOKEN = "\u0000"
 
-# Header rows (one per file) are broadcast to the line scan up to this many
-# files; beyond it Spark joins them by file path, splitting large files'
-# partitions with adaptive skew handling.
-MAX_BROADCAST_FILES = 20_000
+# Bytes at the start of a file in which its header and first rows are looked for.
+HEAD_BYTES = 1 << 20
 
 
-def _wide_text_schema(n: int) -> T.StructType:
-    return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(n)])
+def _first_records(path: str, count: int, encoding: str) -> list[list[str]]:
+    """The first ``count`` comma-separated records of a file, quoted line breaks included.
 
+    Reads only the head of the file.  Bytes that the encoding cannot hold
+    become lone surrogates.  Raises ``csv.Error`` for an unclosed quote.
+    """
+    import csv
+    import io
+    from itertools import islice
 
-def csv_lines_with_headers(spark: SparkSession, paths: str | list[str], names: list[str],
-                           encoding: str = "UTF-8", comment: str | None = None,
-                           max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
-    """Data lines of CSV files, each with the positions of ``names`` in its file's header.
+    codec = "utf-8-sig" if encoding.upper() == "UTF-8" else encoding
+    text = _head(path, HEAD_BYTES).decode(codec, errors="surrogateescape")
+    return list(islice(csv.reader(io.StringIO(text, newline=""), strict=True), count))
 
-    The files are read in one splittable scan with no header handling, so
-    every line, headers included, becomes a row of text fields.  The first
-    line of each file (the smallest row id within the file's first split;
-    ids grow in reading order within a task) is its header.  The header
-    table has one row per file and holds, for each wanted name, its field
-    position in that file (0 when absent); it is joined back by file path,
-    so each line only indexes into its own fields.  Output: ``_pos_<i>``
-    positions and the ``values`` array of every data line.
-    """
-    reader = (
-        spark.read.schema(_wide_text_schema(max_columns)).option("header", False)
-        .option("escape", '"').option("encoding", encoding).option("mode", "PERMISSIVE")
-        .option("nullValue", NO_NULL_TOKEN)
-    )
-    if comment:
-        reader = reader.option("comment", comment)
-    raw = (
-        reader.csv(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("values"),
-        )
-    )
-    headers = (
-        raw.filter(F.col("_block") == 0)
-        .groupBy("file_path")
-        .agg(F.min_by(F.struct("line_id", "values"), "line_id").alias("h"))
-        .select(
-            "file_path", F.col("h.line_id").alias("header_id"),
-            *[F.array_position(F.col("h.values"), n).cast("int").alias(f"_pos_{i}")
-              for i, n in enumerate(names)],
-        )
-    )
-    if len(raw.inputFiles()) <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    return (
-        raw.join(headers, "file_path")
-        .filter(F.col("line_id") != F.col("header_id"))
-        .select("values", *[f"_pos_{i}" for i in range(len(names))])
-    )
 
+def _head(path: str, size: int) -> bytes:
+    from pyarrow import fs as pafs
 
-def bind_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Take each declared column from its field position; cast to the declared type.
+    # Spark's names for S3 are unknown to pyarrow.
+    scheme, found, rest = path.partition("://")
+    uri = f"s3://{rest}" if found and scheme in ("s3a", "s3n") else path
+    filesystem, inner = pafs.FileSystem.from_uri(uri)
+    with filesystem.open_input_stream(inner) as stream:
+        return stream.read(size)
 
-    A name absent from a file's header gives null; text keeps its exact form.
-    """
-    cols = []
-    for i, f in enumerate(schema.fields):
-        pos = F.col(f"_pos_{i}")
-        value = F.when(pos > 0, F.element_at(F.col("values"), pos))
-        if not isinstance(f.dataType, T.StringType):
-            value = value.cast(f.dataType)
-        cols.append(value.alias(f.name))
-    return lines.select(*cols)
+
+def _headers(encoding: str):
+    """mapInPandas function: the header record of each listed file."""
+    import pandas as pd
+
+    def run(batches):
+        for batch in batches:
+            heads = [next(iter(_first_records(p, 1, encoding)), []) for p in batch["path"]]
+            yield pd.DataFrame({"path": list(batch["path"]), "header": heads})
+
+    return run
 
 
 def read_csv_text(spark: SparkSession, paths: str | list[str], schema: T.StructType,
                   encoding: str = "UTF-8") -> DataFrame:
     """Read comma-separated files with header rows, binding columns by name.
 
-    Every field is read as text (no sample decides a type and codes keep
-    their zeros), then the declared columns are bound by each file's own
-    header and cast, so files with reordered columns read alike.  Empty
-    unquoted fields become null; quoted fields keep commas, doubled quotes
-    and surrounding spaces.
+    The files' headers are read first, from their heads alone; files with the
+    same header are then read by one native scan that parses only the wanted
+    columns.  Every field is read as text (no sample decides a type and codes
+    keep their zeros), then cast to its declared type.  A name absent from a
+    header gives null.  Empty unquoted fields become null; quoted fields keep
+    commas, doubled quotes and surrounding spaces.  A value that does not fit
+    its type stops the read with the file, column and value.  A file that
+    starts with ``#`` is a placeholder without rows.
     """
-    lines = csv_lines_with_headers(spark, paths, schema.names, encoding)
-    return bind_by_header(lines, schema)
+    files = spark.read.format("binaryFile").load(paths).select("path")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in files.mapInPandas(_headers(encoding), "path string, header array<string>").collect():
+        if row["header"] and not row["header"][0].startswith("#"):
+            layouts.setdefault(tuple(row["header"]), []).append(row["path"])
+    parts = [_scan_layout(spark, sorted(same), header, schema, encoding)
+             for header, same in sorted(layouts.items())]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _scan_layout(spark: SparkSession, paths: list[str], header: tuple[str, ...],
+                 schema: T.StructType, encoding: str) -> DataFrame:
+    """Files that share one header, as the declared columns."""
+    fields = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(header))])
+    lines = (
+        spark.read.schema(fields).option("header", True).option("escape", '"')
+        .option("encoding", encoding).option("mode", "PERMISSIVE")
+        .option("nullValue", NO_NULL_TOKEN).csv(paths)
+    )
+    columns = []
+    for f in schema.fields:
+        if f.name not in header:
+            value = F.lit(None).cast(f.dataType)
+        else:
+            value = F.col(f"_c{header.index(f.name)}")
+            if not isinstance(f.dataType, T.StringType):
+                typed = value.try_cast(f.dataType)
+                value = F.when(value.isNotNull() & typed.isNull(), F.raise_error(F.concat(
+                    F.lit(f"column {f.name} holds a value that is no {f.dataType.simpleString()}: "),
+                    value, F.lit(" in "), F.col("_metadata.file_path"),
+                ))).otherwise(typed)
+        columns.append(value.alias(f.name))
+    return lines.select(*columns)
 
 
 CSV_FEED = schemas.COUNTY_SPENDING
@@ -318,14 +321,8 @@ def _first_bytes(n: int):
     import pandas as pd
 
     def run(batches):
-        from pyarrow import fs as pafs
-
         for batch in batches:
-            heads = []
-            for path in batch["path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                with filesystem.open_input_stream(inner) as stream:
-                    heads.append(stream.read(n))
+            heads = [_head(path, n) for path in batch["path"]]
             yield pd.DataFrame({"path": list(batch["path"]), "head": heads})
 
     return run
@@ -363,17 +360,16 @@ def read_or_empty(spark: SparkSession, path: str,
                   schema: T.StructType = schemas.UTILIZATION_CORE) -> DataFrame:
     """Read a comma-separated feed, or an empty typed table when it is absent.
 
-    Lines starting with ``#`` are comments, so a file holding only a comment
-    (a placeholder left where a download failed) also gives an empty table
-    with exactly the declared columns, which later stages accept.
+    A file that starts with ``#`` (a placeholder left where a download failed)
+    also gives an empty table with exactly the declared columns, which later
+    stages accept.  Data lines that start with ``#`` are ordinary lines.
     """
     try:
-        lines = csv_lines_with_headers(spark, path, schema.names, comment="#")
+        return read_csv_text(spark, path, schema)
     except Exception as exc:
         if _is_missing(exc):
             return spark.createDataFrame([], schema)
         raise
-    return bind_by_header(lines, schema)
 
 
 # Landing-folder header checks -----------------------------------------------------
@@ -388,44 +384,32 @@ REQUIRED_COLUMNS = {
 }
 
 
-def _file_heads(feed: str, needed: tuple[str, ...], rows_checked: int):
-    """mapInPandas function: check the head of each listed file.
+# Encodings of feeds that are not UTF-8.
+FEED_ENCODINGS = {"county_population": "ISO-8859-1"}
 
-    Only the header and the first ``rows_checked`` data lines of a file are
-    read, through pyarrow's filesystem layer, so any storage Spark lists
-    (local, HDFS, object stores) works and no file is read whole.
-    """
+
+def _file_heads(feed: str, needed: tuple[str, ...], rows_checked: int, encoding: str):
+    """mapInPandas function: check the header and first rows of each listed file."""
     import csv
-    import io
 
     import pandas as pd
 
     def check(path: str) -> tuple[bool, list[str]]:
-        from pyarrow import fs as pafs
-
-        filesystem, inner = pafs.FileSystem.from_uri(path)
-        lines: list[str] = []
-        with filesystem.open_input_stream(inner) as stream:
-            text = io.TextIOWrapper(stream, encoding="utf-8", errors="strict", newline="")
-            try:
-                for line in text:
-                    lines.append(line)
-                    if len(lines) > rows_checked:
-                        break
-            except UnicodeDecodeError:
-                return False, []
-        if not lines:
-            return False, sorted(needed)
         try:
-            rows = list(csv.reader(lines, strict=True))
+            rows = _first_records(path, rows_checked + 1, encoding)
+            parsed = True
         except csv.Error:
-            header = next(csv.reader(lines[:1]), [])
-            return False, sorted(set(needed) - set(header))
-        header = rows[0]
-        missing = sorted(set(needed) - set(header))
-        shaped = all(len(r) == len(header) for r in rows[1:])
-        closed = all(line.count('"') % 2 == 0 for line in lines)
-        return (not missing) and shaped and closed, missing
+            parsed = False
+            try:
+                rows = _first_records(path, 1, encoding)
+            except csv.Error:
+                rows = []
+        if not rows:
+            return False, sorted(needed)
+        missing = sorted(set(needed) - set(rows[0]))
+        shaped = all(len(row) == len(rows[0]) for row in rows)
+        decoded = not any("\udc80" <= c <= "\udcff" for row in rows for cell in row for c in cell)
+        return parsed and shaped and decoded and not missing, missing
 
     def run(batches):
         for batch in batches:
@@ -441,7 +425,8 @@ def validate_feed_headers(spark: SparkSession, feeds: dict[str, str],
     """One row per landed file: (file_path, feed, ok, missing).
 
     ``feeds`` maps a feed name to the path or glob of its files.  A file is
-    ok when its header and first ``rows_checked`` data lines parse as CSV
+    ok when its header and first ``rows_checked`` records parse as CSV in the
+    feed's encoding
     with the header's number of fields and every required name is in the
     header (case-sensitive); ``missing`` lists the absent names, sorted.
     Files are listed by Spark without reading their content, and each task
@@ -451,7 +436,8 @@ def validate_feed_headers(spark: SparkSession, feeds: dict[str, str],
     parts = []
     for feed, path in feeds.items():
         files = spark.read.format("binaryFile").load(path).select("path")
-        parts.append(files.mapInPandas(_file_heads(feed, required[feed], rows_checked), schema))
+        parts.append(files.mapInPandas(
+            _file_heads(feed, required[feed], rows_checked, FEED_ENCODINGS.get(feed, "UTF-8")), schema))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -16,7 +17,8 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     from stored data rather than recomputing (and a lost executor only costs
     the tasks of the current layer).
     """
-    writer = df.write.mode("overwrite")
+    # Static, whatever the session says: partitions without new rows go as well.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -27,13 +29,15 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write an ordered report as one comma-separated file with a header row.
 
-    ``df`` must already be sorted.  ``coalesce(1)`` concatenates the sorted
-    partitions in order without a shuffle, so the file keeps the report's
-    order.  Reports exported this way are bounded (a top-k or one row per
-    state or county).  Returns the rows as written, read back from the file.
+    ``df`` must already be sorted: its rows are numbered in that order and sorted
+    by number in the one partition that is written.  Reports exported this way
+    are bounded (a top-k or one row per state or county).  Texts keep spaces at
+    their ends.  Returns the rows as written, read back from the file.
     """
     (
-        df.coalesce(1).write.mode("overwrite")
+        df.withColumn("_place", F.monotonically_increasing_id()).repartition(1)
+        .sortWithinPartitions("_place").drop("_place").write.mode("overwrite")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("header", True).option("escape", '"').option("nullValue", "")
         .csv(path)
     )

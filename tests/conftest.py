@@ -8,12 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
+from sample_tables import data_root
 
 
 @pytest.fixture(scope="session")

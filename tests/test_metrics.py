@@ -11,7 +11,7 @@ from caregap import jobs
 from caregap.plans import metrics
 from caregap.sources.feeds import Feeds
 from caregap.plans import layers
-from conftest import data_root
+from sample_tables import data_root
 
 
 def _pdf(df) -> pd.DataFrame:

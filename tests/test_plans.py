@@ -8,7 +8,7 @@ import os
 import pytest
 
 from caregap import jobs
-from conftest import data_root
+from sample_tables import data_root
 
 # Jobs that write files as their result, timed and checked elsewhere.
 WRITERS = {"refresh_layers", "load_raw_layer", "build_staging_layer", "build_marts_layer",

@@ -13,7 +13,7 @@ from caregap.sources.feeds import Feeds
 from caregap.sources.schemas import PROVIDER_LINES
 from caregap.streaming.utilization import stage_utilization_stream
 from compare import same_rows
-from conftest import data_root
+from sample_tables import data_root
 
 
 def _staged(spark, folder="odd"):

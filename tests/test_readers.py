@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from caregap.sources import readers as R
 from caregap.sources import schemas
@@ -115,7 +116,7 @@ def test_missing_feeds(spark, folder):
 
     from caregap.plans import layers
     from caregap.sources.feeds import Feeds, MissingFeedError
-    from conftest import data_root
+    from sample_tables import data_root
 
     landing = os.path.join(folder, "landing")
     os.makedirs(landing)
@@ -154,3 +155,67 @@ def test_export_writes_one_ordered_file(spark, folder):
     expected = [(r["name"], r["amount"], r["note"]) for r in ordered.collect()]
     assert [r[0] for r in rows[1:]] == [e[0] for e in expected]
     assert [tuple(r) for r in back.collect()] == expected
+
+
+def test_wide_files_and_reordered_headers(spark, tmp_path):
+    wide = [f"extra{i}" for i in range(66)] + ["county", "state", "fiscal_year", "expenditure_amount"]
+    (tmp_path / "a.csv").write_text(",".join(wide) + "\n" + ",".join(["x"] * 66 + ["#1 Adams", "Ohio", "2010", "5.25"]) + "\n")
+    (tmp_path / "b.csv").write_text("state,county\n#Iowa,\" B \"\n")
+    rows = {tuple(r) for r in R.read_csv_feed(spark, f"{tmp_path}/*.csv").collect()}
+    assert rows == {("Ohio", "#1 Adams", 5.25, 2010), ("#Iowa", " B ", None, None)}
+    assert R.read_or_empty(spark, f"{tmp_path}/b.csv", R.CSV_FEED).count() == 1
+
+
+def test_a_bad_number_names_its_file_and_column(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text("state,county,expenditure_amount,fiscal_year\nOhio,Adams,many,2010\n")
+    with pytest.raises(Exception, match=r"expenditure_amount.*many.*bad\.csv"):
+        R.read_csv_feed(spark, f"{tmp_path}/bad.csv").collect()
+
+
+def test_heads_in_other_encodings_and_with_line_breaks(spark, tmp_path):
+    names = "STATE,COUNTY,STNAME,CTYNAME,POPESTIMATE2023\n"
+    rows = "".join(f"35,{i:03},New Mexico,Place {i},7\n" for i in range(9))
+    (tmp_path / "census.csv").write_bytes((names + rows + "35,013,New Mexico,Doña Ana,7\n").encode("latin-1"))
+    (tmp_path / "ruca.csv").write_text('ZIP_CODE,STATE,RUCA1,RUCA2\n00501,"N\nY",1,1\n')
+    (tmp_path / "open.csv").write_text('ZIP_CODE,STATE,RUCA1,RUCA2\n00501,"NY,1,1\n')
+    found = {r["file_path"].rsplit("/", 1)[1]: (r["ok"], r["missing"]) for r in R.validate_feed_headers(spark, {
+        "county_population": f"{tmp_path}/census.csv", "ruca_zips": f"{tmp_path}/[or]*.csv"}).collect()}
+    assert found == {"census.csv": (True, []), "ruca.csv": (True, []), "open.csv": (False, [])}
+
+
+def test_export_keeps_spaces_and_order(spark, tmp_path):
+    from caregap.sources.writers import export_csv
+
+    rows = [(i, f" {i} ") for i in range(500)]
+    df = spark.createDataFrame(rows, "n int, name string").repartition(7).orderBy(F.desc("n"))
+    assert [tuple(r) for r in export_csv(df, str(tmp_path / "out")).collect()] == rows[::-1]
+
+
+def test_replacing_drops_old_partitions(spark, tmp_path):
+    from caregap.sources.writers import replace_table
+
+    path = str(tmp_path / "table")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for years in ([2020, 2021], [2021]):
+            df = spark.createDataFrame([(1, y) for y in years], "n int, year int")
+            assert replace_table(df, path, ("year",)).count() == len(years)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_a_missing_table_stops_a_refresh_before_it_writes(spark, tmp_path):
+    import os
+
+    from caregap.plans import layers
+    from caregap.sources.feeds import FEED_NAMES, Feeds, MissingFeedError
+    from sample_tables import data_root
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in FEED_NAMES:
+        if name != "zip_geo":
+            os.symlink(f"{data_root()}/sf0.001/{name}.parquet", landing / f"{name}.parquet")
+    with pytest.raises(MissingFeedError, match="zip_geo"):
+        layers.refresh_layers(spark, Feeds(spark, str(landing)), str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()

@@ -13,7 +13,7 @@ import pytest
 from caregap import jobs
 from caregap.plans import oracle
 from compare import assert_same_rows, duckdb_type_names, spark_type_names
-from conftest import data_root
+from sample_tables import data_root
 
 NAMES = oracle.names()
 
