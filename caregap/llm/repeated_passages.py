@@ -11,7 +11,8 @@ depth, by the anchor's own bytes, after anchors that only one document has are
 dropped.  Within the groups that still share that long prefix, a blind trie
 orders the windows: it branches on single distinguishing bytes and compares
 each window in full only once.  Documents come in order, so a window that is
-already in the trie stands in an earlier one.
+already in the trie stands in an earlier one.  Whole copies of an earlier
+document are told by their digest and take no part in this.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from caregap.llm.common import id_and_text
 
-#: Bytes of an anchor.
-ANCHOR = 26
+#: Bytes of an anchor: shorter ones are fewer, but more often shared by chance.
+ANCHOR = 20
 _SLICE = 1 << 23
 _BASE = 0x9E3779B97F4A7C15
 
@@ -115,9 +116,15 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 [batch.column("doc_id").take(pa.array(rows)),
                  pa.array(np.concatenate(found) if found else [], pa.int64())], ["doc_id", "key"])
 
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct()
+    # All joins with the texts read one and the same shuffle of them by id.
+    own = texts.join(copies.hint("merge"), "doc_id", "left_anti")
+
     # Anchors of two documents or more: neighbours in the order of keys share one.
     order = Window.partitionBy("key").orderBy("doc_id")
-    shared = texts.mapInArrow(keys, f"doc_id {kind}, key long").select(
+    shared = own.mapInArrow(keys, f"doc_id {kind}, key long").select(
         "doc_id", "key", F.lag("doc_id").over(order).alias("before"), F.lead("doc_id").over(order).alias("after")
     ).where("before <> doc_id OR after <> doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
@@ -136,7 +143,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(grams, pa.binary()),
                  pa.array(starts, pa.int64()), pa.array(held, pa.binary())], ["doc_id", "gram", "start", "piece"])
 
-    windows = texts.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "keys").mapInArrow(
+    windows = own.join(shared.hint("merge"), "doc_id").select("doc_id", "text", "keys").mapInArrow(
         pieces, f"doc_id {kind}, gram binary, start long, piece binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +175,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     found = windows.repartition("gram").sortWithinPartitions("gram", "doc_id").mapInArrow(
         compare, f"doc_id {kind}, start long, end long"
     ).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return texts.join(found.hint("merge"), "doc_id", "left")
+    whole = F.when(F.octet_length("text") >= length, F.array(F.struct(
+        F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("end"))))
+    return texts.join(found.hint("merge"), "doc_id", "left").join(
+        copies.withColumn("copy", F.lit(True)).hint("merge"), "doc_id", "left"
+    ).select("doc_id", "text", F.when(F.col("copy"), whole).otherwise(F.col("spans")).alias("spans"))
 
 
 KEPT = "n_bytes long, n_removed long, n_spans long, kept binary"
