@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from caregap.llm.common import id_and_text
 
 #: Bytes of an anchor: shorter ones are fewer, but more often shared by chance.
-ANCHOR = 20
+ANCHOR = 18
 _SLICE = 1 << 23
 _BASE = 0x9E3779B97F4A7C15
 
@@ -116,7 +116,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 [batch.column("doc_id").take(pa.array(rows)),
                  pa.array(np.concatenate(found) if found else [], pa.int64())], ["doc_id", "key"])
 
-    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = digests.join(firsts, "digest").where("doc_id > first_id").select("doc_id").distinct()
     # All joins with the texts read one and the same shuffle of them by id.
