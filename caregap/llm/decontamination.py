@@ -71,8 +71,9 @@ def contained_items(
         "doc_id", "item_id").distinct()
     wanted = pairs.join(grams.select("item_id", "n_item", "grams"), "item_id").groupBy("doc_id").agg(
         F.collect_list(F.struct("item_id", "n_item", "grams")).alias("items"))
-    verified = words.join(wanted, "doc_id").select(
-        "doc_id", "items", F.array_distinct(_shingles("words", shingle_words, _text)).alias("own"))
+    verified = texts.join(wanted, "doc_id").select(
+        "doc_id", "items", _words(F.col("text")).alias("words")
+    ).select("doc_id", "items", F.array_distinct(_shingles("words", shingle_words, _text)).alias("own"))
     return verified.select("doc_id", F.inline(F.transform("items", lambda t: F.struct(
         t["item_id"].alias("item_id"),
         F.size(F.array_intersect(t["grams"], F.col("own"))).alias("n_shared"),
