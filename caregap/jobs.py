@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.config import DEFAULT_AS_OF, new_run_folder
+from caregap.config import DEFAULT_AS_OF, new_run_folder, shared_work_root
 from caregap.operators import marts as M
 from caregap.operators import staging as S
-from caregap.operators.dedup import latest_lines, merge_delivery
+from caregap.operators.dedup import latest_lines, merge_new_deliveries
 from caregap.operators.geo import nearest_facility
-from caregap.operators.quality import quality_report
+from caregap.operators.quality import quality_report, split_lines
 from caregap.plans import access, metrics, network, spending
+from caregap.plans.adhoc import STATE_SCORECARD, adhoc_sql, sql_over_layers
 from caregap.sources import readers as R
 from caregap.plans import layers as L
 from caregap.sources.feeds import Feeds
@@ -153,7 +154,7 @@ def underserved_counties_job(spark, data_dir):
 
 
 def underserved_counties_literal_job(spark, data_dir):
-    """Underserved counties matching the ZIP text's first five characters to"""
+    """Underserved counties matching the ZIP text's first five characters to a county code."""
     c = _Context(spark, data_dir)
     return access.underserved_counties_literal(c.marts.zip, c.population_literal)
 
@@ -376,10 +377,10 @@ def top_per_elderly_states_job(spark, data_dir):
 
 # Warehouse layers --------------------------------------------------------------
 
-def refresh_layers_job(spark, data_dir):
+def refresh_layers_job(spark, data_dir, warehouse=None):
     """Full refresh of raw, staging and mart tables with their row counts."""
     feeds = Feeds.from_folder(spark, data_dir)
-    return L.refresh_layers(spark, feeds, new_run_folder(spark, "warehouse"), AS_OF)
+    return L.refresh_layers(spark, feeds, warehouse or new_run_folder(spark, "warehouse"), AS_OF)
 
 
 def load_raw_layer_job(spark, data_dir):
@@ -479,34 +480,23 @@ def read_facility_features_job(spark, data_dir):
     return R.flatten_facility_features(Feeds.from_folder(spark, data_dir).facility_features, AS_OF)
 
 
-def latest_utilization_lines_job(spark, data_dir):
-    """Merge each delivered file into the current-lines table, in landing order.
-
-    The staged lines are first written once as a table partitioned by
-    delivered file, so each merge reads only its own delivery.
-    """
+def latest_utilization_lines_job(spark, data_dir, warehouse=None):
+    """Current utilization lines; files merged into ``warehouse`` before are not merged again."""
     lines = Feeds.from_folder(spark, data_dir).provider_lines
     staged = S.stage_utilization(lines, AS_OF, keep=("landed_at", "source_file"))
-    run = new_run_folder(spark, "warehouse")
-    landed = f"{run}/staging/utilization_by_delivery"
-    staged.write.partitionBy("source_file").mode("overwrite").parquet(landed)
-    by_delivery = spark.read.parquet(landed)
-    deliveries = (
-        by_delivery.groupBy("source_file")
-        .agg(F.min("landed_at").alias("_first"), F.collect_set("year").alias("_years"),
-             F.max(F.col("year").isNull()).alias("_null_year"))
-        .orderBy("_first", "source_file").collect()
-    )
-    table = f"{run}/staging/current_utilization_lines"
-    current, held = None, set()
-    for d in deliveries:
-        years = set(d["_years"]) | ({None} if d["_null_year"] else set())
-        delivery = by_delivery.filter(F.col("source_file").eqNullSafe(F.lit(d["source_file"])))
-        current = merge_delivery(spark, table, delivery, years=years, held=held)
-        held |= years
-    if current is None:
-        return latest_lines(staged)
-    return current
+    return merge_new_deliveries(spark, warehouse or new_run_folder(spark, "warehouse"), staged)
+
+
+def quarantine_utilization_job(spark, data_dir, warehouse=None):
+    """Lines that break a quality rule, with their reasons; both parts are written as tables."""
+    f = Feeds.from_folder(spark, data_dir)
+    shared_work_root(spark)
+    folder = f"{warehouse or new_run_folder(spark, 'warehouse')}/staging"
+    judged = split_lines(f.provider_lines, f.zip_geo, f.state_dim).checkpoint()
+    replace_table(judged.where("size(reasons) = 0").drop("reasons"), f"{folder}/accepted_lines")
+    return replace_table(judged.where("size(reasons) > 0"), f"{folder}/quarantined_lines").select(
+        "Rndrng_NPI", "HCPCS_Cd", "Rndrng_Prvdr_State_Abrvtn", "Rndrng_Prvdr_Zip5", "source_file",
+        "landed_at", "reasons")
 
 
 def quality_report_job(spark, data_dir):
@@ -525,7 +515,6 @@ ADHOC_STATEMENT = (
 
 def adhoc_sql_job(spark, data_dir):
     """An analyst's SQL over the feed tables: lines and provider ids per delivered file."""
-    from caregap.plans.adhoc import adhoc_sql
     f = Feeds.from_folder(spark, data_dir)
     return adhoc_sql(spark, {
         "provider_lines": f.provider_lines, "ruca_zips": f.ruca_zips,
@@ -534,6 +523,18 @@ def adhoc_sql_job(spark, data_dir):
     }, ADHOC_STATEMENT)
 
 
+def sql_over_layers_job(spark, data_dir, statement=STATE_SCORECARD, warehouse=None):
+    """An analyst's SQL over the stored tables of all layers: by default a scorecard per state.
+
+    Without a ``warehouse`` to read, the layers are refreshed first.
+    """
+    feeds = Feeds.from_folder(spark, data_dir)
+    if warehouse is None:
+        warehouse = new_run_folder(spark, "warehouse")
+        L.refresh_layers(spark, feeds, warehouse, AS_OF)
+    return sql_over_layers(spark, warehouse, statement, state_dim=feeds.state_dim, zip_geo=feeds.zip_geo)
+
+
 # Trends, metrics and county measures ---------------------------------------------
 
 def nearest_facility_job(spark, data_dir):
@@ -619,3 +620,9 @@ def provider_year_changes_job(spark, data_dir):
     lines = Feeds.from_folder(spark, data_dir).provider_lines
     current = latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",)))
     return metrics.provider_year_changes(current)
+
+
+def provider_charge_index_job(spark, data_dir):
+    """Each provider's charges against the usual charges for the same procedures."""
+    lines = Feeds.from_folder(spark, data_dir).provider_lines
+    return metrics.provider_charge_index(latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",))))

@@ -13,6 +13,7 @@ pass over all of them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,41 +49,58 @@ def _write_years(df: DataFrame, table_path: str) -> None:
     )
 
 
-def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
-                   years: set | None = None, held: set | None = None) -> DataFrame:
-    """Merge one staged delivery into the current-lines table at ``table_path``.
-
-    The table is partitioned by ``year``.  A delivery of years the table does
-    not hold yet is simply added as new partitions.  Otherwise only the years
-    the delivery touches are read (partition pruning), merged and rewritten
-    (dynamic partition overwrite), so a restatement of one year never
-    rewrites the others; the merged rows are checkpointed to the session's
-    reliable checkpoint folder first, because the write replaces the files
-    they were read from.  The lists of years involved are tiny and are the
-    only things brought to the driver; a caller that already knows them (the
-    delivery's ``years``, the years the table ``held``) passes them in.
-    Returns the whole table as written.
+def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) -> DataFrame:
+    """Merge staged lines into the current-lines table at ``table_path``.
+
+    The table is partitioned by ``year``.  Years the table does not hold yet
+    are simply added as new partitions.  Otherwise only the years the delivery
+    touches are read (partition pruning), merged and rewritten (dynamic
+    partition overwrite), so a restatement of one year never rewrites the
+    others; the merged rows are checkpointed to the session's reliable
+    checkpoint folder first, because the write replaces the files they were
+    read from.  Only the years involved are brought to the driver.  Returns
+    the whole table as written.
     """
     shared_work_root(spark)
     new = latest_lines(delivery)
-    if years is None:
-        years = {r["year"] for r in delivery.select("year").distinct().collect()}
-    if held is None:
-        try:
-            held = {r["year"] for r in spark.read.parquet(table_path).select("year").distinct().collect()}
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
-                raise
-            held = set()
-    touched = set(years) & set(held)
+    years = {r["year"] for r in delivery.select("year").distinct().collect()}
+    stored = _read_if_present(spark, table_path, "year int")
+    held = {r["year"] for r in stored.distinct().collect()} if stored else set()
+    touched = years & held
     if not touched:
         _write_years(new, table_path)
     else:
-        current = spark.read.parquet(table_path)
+        current = spark.read.schema(new.schema).parquet(table_path)
         old = current.filter(_year_filter(touched)).select(*OUTPUT_COLUMNS)
         merged = latest_lines(old.unionByName(new)).checkpoint()
         _write_years(merged, table_path)
-    return spark.read.parquet(table_path).select(*OUTPUT_COLUMNS)
+    return spark.read.schema(new.schema).parquet(table_path).select(*OUTPUT_COLUMNS)
+
+
+def merge_new_deliveries(spark: SparkSession, warehouse: str, staged: DataFrame) -> DataFrame:
+    """Bring the current-lines table of ``warehouse`` up to date with ``staged``.
+
+    ``staged`` holds staging utilization rows with ``landed_at`` and
+    ``source_file``.  Names of merged files are kept beside the table, and only
+    files not named there are merged, all in one step.  The names are written
+    last: a run that stops before that merges the same lines again, which
+    changes nothing.
+    """
+    names = f"{warehouse}/staging/merged_deliveries"
+    merged = _read_if_present(spark, names, "source_file string")
+    fresh = staged.join(merged, "source_file", "left_anti") if merged else staged
+    current = merge_delivery(spark, f"{warehouse}/staging/current_utilization_lines", fresh)
+    fresh.select("source_file").distinct().write.mode("append").parquet(names)
+    return current
+
+
+def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def deduplicate(df: DataFrame, keys: list[str], prefer: list[str]) -> DataFrame:

@@ -4,9 +4,8 @@ A ZIP looks for facilities in the 3 x 3 block of grid cells around its own
 cell.  The nearest facility found there is certain when it is no farther
 than the shortest distance from the ZIP to anything outside the block (a
 lower bound computed from the block's edges).  ZIPs left uncertain, or with
-no facility in their block, search again on a coarser grid.  The search
-starts at the coarsest grid whose busiest cell still holds few facilities,
-and facilities at the same point are collapsed to the smallest id.
+no facility in their block, search again on a coarser grid, and facilities
+at the same point are collapsed to the smallest id.
 Each round is one equi-join on the cell id plus a minimum per ZIP, so a ZIP
 only ever meets the facilities of nine cells; after the last level (whose
 block spans the globe) every ZIP is settled.  The pending ZIPs of each round
@@ -72,7 +71,7 @@ def _outside_bound(lat: Column, lon: Column, size: float) -> Column:
 # Grid cell sizes in degrees, finest first.  Each divides 360 evenly, so
 # longitude cells wrap cleanly at the antimeridian, and the last one's 3 x 3
 # block spans the globe.
-GRID_LEVELS = (0.1, 0.3, 0.9, 2.4, 7.2, 24.0, 72.0, 120.0)
+GRID_LEVELS = (0.5, 1.5, 4.5, 15.0, 45.0, 120.0)
 
 
 def _check_levels(levels: tuple[float, ...]) -> None:
@@ -84,35 +83,6 @@ def _check_levels(levels: tuple[float, ...]) -> None:
         raise ValueError("the coarsest grid level must have a block spanning the globe")
 
 
-# Most facilities one grid cell may hold at the level the search starts on,
-# so a ZIP's first 3 x 3 block meets at most nine times this many.
-MAX_SITES_PER_CELL = 64
-
-
-def starting_level(sites: DataFrame, levels: tuple[float, ...],
-                   max_per_cell: int = MAX_SITES_PER_CELL) -> int:
-    """Index of the coarsest grid level whose busiest cell holds at most
-    ``max_per_cell`` facilities (the finest level when none does).
-
-    Coarser starts settle more ZIPs in the first round; the bound keeps the
-    pairs formed in any block small even when facilities cluster.  One
-    aggregation over the facility table (bounded by geography) gives the
-    busiest cell of every level at once.
-    """
-    per_level = sites.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("level"), _cell(F.col("f_lat"), size).alias("ci"),
-                 _cell(F.col("f_lon"), size).alias("cj"))
-        for i, size in enumerate(levels)
-    ])).alias("c")).groupBy("c.level", "c.ci", "c.cj").count()
-    busiest = {r["level"]: r["m"] for r in
-               per_level.groupBy("level").agg(F.max("count").alias("m")).collect()}
-    start = 0
-    for i in range(len(levels)):
-        if busiest.get(i, 0) <= max_per_cell:
-            start = i
-    return start
-
-
 def nearest_facility(zip_geo: DataFrame, facilities: DataFrame,
                      levels: tuple[float, ...] = GRID_LEVELS) -> DataFrame:
     """(zip_code, facility_id, distance_miles) of the closest facility to each ZIP.
@@ -136,10 +106,7 @@ def nearest_facility(zip_geo: DataFrame, facilities: DataFrame,
     settled: list[DataFrame] = []
     _check_levels(levels)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    first = starting_level(sites, levels)
     for depth, size in enumerate(levels):
-        if depth < first:
-            continue
         last = depth == len(levels) - 1
         cells = sites.select(
             "facility_id", "f_lat", "f_lon",
@@ -187,6 +154,8 @@ def nearest_facility(zip_geo: DataFrame, facilities: DataFrame,
         if last:
             break
         pending = judged.filter(~F.col("sure")).select("zip_code", "z_lat", "z_lon")
+        if pending.isEmpty():
+            break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -8,11 +8,13 @@ counts included, so a dashboard can track every rule over time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregap.functions.codes import clean_state_code, normalize_npi, normalize_zip, strip_space
 
+LINE_RULES = ("null_npi", "unmatched_zip", "unknown_state")
+
 
 def _rows(table: str, figures: DataFrame, rules: list[str]) -> DataFrame:
     return figures.select(F.explode(F.array(*[
@@ -22,38 +24,49 @@ def _rows(table: str, figures: DataFrame, rules: list[str]) -> DataFrame:
     ])).alias("q")).select("q.*")
 
 
-def quality_report(provider_lines: DataFrame, ruca_zips: DataFrame,
-                   county_population: DataFrame, county_spending: DataFrame,
-                   facility_features: DataFrame, zip_geo: DataFrame,
-                   state_dim: DataFrame) -> DataFrame:
-    """Rule violations per feed: null keys, repeats, bad codes, unmatched keys."""
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes that together identify a whole row; nulls equal nulls."""
+    values = [F.col(c) for c in columns]
+    values += [v.isNull() for v in values]
+    return [F.xxhash64(*values).alias("_row_a"), F.xxhash64(F.lit(1), *values).alias("_row_b")]
+
+
+def flag_lines(lines: DataFrame, columns: list[str], zip_geo: DataFrame, state_dim: DataFrame) -> DataFrame:
+    """Every line with a digest of ``columns`` and one boolean column per rule of ``LINE_RULES``."""
     known_zips = zip_geo.select(F.col("zip_code").alias("_geo_zip")).distinct()
     abbrs = state_dim.select(F.col("state_abbr").alias("_abbr")).distinct()
-    names = state_dim.select(F.lower(F.col("state_name")).alias("_name")).distinct()
-
-    lines = (
-        provider_lines.select(
-            normalize_npi("Rndrng_NPI").alias("_npi"),
+    return (
+        lines.select(
+            "*", *row_digest(columns),
             normalize_zip("Rndrng_Prvdr_Zip5").alias("_zip"),
             clean_state_code("Rndrng_Prvdr_State_Abrvtn").alias("_state"),
         )
         .join(known_zips, F.col("_zip") == F.col("_geo_zip"), "left")
         .join(F.broadcast(abbrs), F.col("_state") == F.col("_abbr"), "left")
+        .select(
+            *lines.columns, "_row_a", "_row_b",
+            normalize_npi("Rndrng_NPI").isNull().alias("null_npi"),
+            (F.col("_zip").isNotNull() & F.col("_geo_zip").isNull()).alias("unmatched_zip"),
+            F.col("_abbr").isNull().alias("unknown_state"),
+        )
     )
-    line_figures = lines.agg(
-        F.count_if(F.col("_npi").isNull()).alias("null_npi"),
-        F.count_if(F.col("_zip").isNotNull() & F.col("_geo_zip").isNull()).alias("unmatched_zip"),
-        F.count_if(F.col("_abbr").isNull()).alias("unknown_state"),
-    )
-    # Repeated rows: the surplus copies of each distinct row, summed.
-    copies = provider_lines.groupBy(*provider_lines.columns).agg(F.count(F.lit(1)).alias("_c"))
-    repeats = copies.agg(
-        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_rows")
+
+
+def quality_report(provider_lines: DataFrame, ruca_zips: DataFrame,
+                   county_population: DataFrame, county_spending: DataFrame,
+                   facility_features: DataFrame, zip_geo: DataFrame,
+                   state_dim: DataFrame) -> DataFrame:
+    """Rule violations per feed: null keys, repeats, bad codes, unmatched keys."""
+    names = state_dim.select(F.lower(F.col("state_name")).alias("_name")).distinct()
+
+    # Equal lines share digest and flags, so only those are shuffled.
+    distinct_lines = flag_lines(provider_lines, provider_lines.columns, zip_geo, state_dim).groupBy(
+        "_row_a", "_row_b", *LINE_RULES).agg(F.count(F.lit(1)).alias("_copies"))
+    line_figures = distinct_lines.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"),
+        *[F.coalesce(F.sum(F.when(F.col(r), F.col("_copies"))), F.lit(0)).alias(r) for r in LINE_RULES],
     )
-    part_lines = _rows("provider_lines", line_figures,
-                       ["null_npi"]).unionByName(
-        _rows("provider_lines", repeats, ["repeated_rows"])
-    ).unionByName(_rows("provider_lines", line_figures, ["unmatched_zip", "unknown_state"]))
+    part_lines = _rows("provider_lines", line_figures, ["repeated_rows", *LINE_RULES])
 
     zips = ruca_zips.select(normalize_zip("ZIP_CODE").alias("_zip"), F.col("RUCA1"))
     ruca_figures = zips.agg(
@@ -94,3 +107,22 @@ def quality_report(provider_lines: DataFrame, ruca_zips: DataFrame,
         part_lines.unionByName(part_ruca).unionByName(part_pop)
         .unionByName(part_fac).unionByName(part_spend)
     )
+
+
+def split_lines(provider_lines: DataFrame, zip_geo: DataFrame, state_dim: DataFrame) -> DataFrame:
+    """Every line with ``reasons``: the sorted names of the rules it breaks.
+
+    Of equal lines one copy is free of ``repeated_rows``.  Copies are counted per
+    input partition first, so a line repeated very often is never gathered whole:
+    only one row per partition that holds it meets in a task.
+    """
+    columns = provider_lines.columns
+    counted = provider_lines.withColumn("_part", F.spark_partition_id()).groupBy(*columns, "_part").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    counted = flag_lines(counted, columns, zip_geo, state_dim)
+    same = Window.partitionBy("_row_a", "_row_b").orderBy("_part")
+    copies = counted.withColumn("_group", F.row_number().over(same)).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    broken = [F.when(F.col(r), F.lit(r)) for r in LINE_RULES]
+    broken.append(F.when((F.col("_group") > 1) | (F.col("_copy") > 1), F.lit("repeated_rows")))
+    return copies.select(*columns, F.array_sort(F.array_compact(F.array(*broken))).alias("reasons"))

@@ -100,9 +100,10 @@ STAGING_TABLES = ("facilities", "rural_urban_codes", "population", "medicare_uti
                   "va_spending")
 MART_TABLES = ("provider_network_summary", "rural_access_gaps", "provider_service_patterns",
                "spending_by_region")
+LAYERS = {"raw": RAW_TABLES, "staging": STAGING_TABLES, "analytics": MART_TABLES}
 
 
-def _table_path(warehouse: str, layer: str, name: str) -> str:
+def table_path(warehouse: str, layer: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{layer}/{name}"
 
 
@@ -121,7 +122,7 @@ def _write_layer(tables: dict[str, DataFrame], warehouse: str, layer: str) -> di
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = {
-            name: pool.submit(replace_table, df, _table_path(warehouse, layer, name),
+            name: pool.submit(replace_table, df, table_path(warehouse, layer, name),
                               PARTITIONED_BY.get(name, ()))
             for name, df in tables.items()
         }
@@ -197,7 +198,7 @@ def stored_marts(spark: SparkSession, warehouse: str) -> Marts:
     tables instead of recomputing them from the feeds.
     """
     def table(name: str) -> DataFrame:
-        return spark.read.parquet(_table_path(warehouse, "analytics", name))
+        return spark.read.parquet(table_path(warehouse, "analytics", name))
 
     return Marts(
         None,

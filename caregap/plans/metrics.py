@@ -361,3 +361,28 @@ def provider_year_changes(current_lines: DataFrame) -> DataFrame:
         F.when(consecutive, F.col("beneficiaries") - F.lag("beneficiaries").over(order))
         .alias("beneficiaries_change"),
     )
+
+
+def provider_charge_index(current_lines: DataFrame) -> DataFrame:
+    """Each provider's charges against the usual charges for the same procedures.
+
+    A procedure's usual charge in a year is its mean over all services, so a
+    provider with a costly mix of procedures but ordinary prices has an index of
+    1.  Lines are summed per provider, procedure and year before they meet the
+    usual charges, which are one row per procedure and year.
+    """
+    charge = F.col("service_count") * F.col("submitted_charge")
+    per_procedure = current_lines.groupBy("npi", "hcpcs_code", "year").agg(
+        F.coalesce(F.sum("service_count"), F.lit(0)).alias("services"),
+        F.coalesce(F.sum(charge), F.lit(0.0)).alias("charges"),
+    )
+    usual = per_procedure.groupBy(F.col("hcpcs_code").alias("_code"), F.col("year").alias("_year")).agg(
+        F.coalesce(ratio(F.sum("charges"), F.sum("services")), F.lit(0.0)).alias("_usual"))
+    priced = per_procedure.join(
+        usual, F.col("hcpcs_code").eqNullSafe(F.col("_code")) & F.col("year").eqNullSafe(F.col("_year")))
+    return priced.groupBy("npi").agg(
+        F.sum("services").alias("services"),
+        F.count_distinct("hcpcs_code").alias("procedures"),
+        F.sum("charges").alias("total_charges"),
+        F.sum(F.col("services") * F.col("_usual")).alias("expected_charges"),
+    ).withColumn("charge_index", ratio(F.col("total_charges"), F.col("expected_charges")))

@@ -115,38 +115,29 @@ def provider_concentration(provider_mart: DataFrame, limit: int = 20) -> DataFra
     )
 
 
-def _gap_report(groups: DataFrame, providers: DataFrame, link: str,
-                max_rate: float) -> DataFrame:
-    """Distinct providers per county group, linked through column ``link``.
-
-    ``groups`` holds (state_name, county_name, population_65plus, link), one
-    row per county, so it is bounded by geography and broadcast; the
-    (link, npi) pairs, which grow with the data, stream through that
-    broadcast join without being shuffled by county, and the distinct count
-    per group is a two-phase aggregation.  The small per-group counts are
-    then joined back onto every group, a group without providers counting 0.
+GAP_COUNTY = ("state_name", "county_name", "population_65plus")
+
+
+def _gap_report(groups: DataFrame, counts: DataFrame, max_rate: float) -> DataFrame:
+    """Counties with fewer than ``max_rate`` providers per 1,000 elderly residents.
+
+    ``groups`` has one row per county and ``counts`` the providers (``_n``) of
+    those that have any; a county without providers counts 0.
     """
-    keys = ["state_name", "county_name", "population_65plus"]
-    counts = (
-        providers.join(F.broadcast(groups), link)
-        .groupBy(*keys)
-        .agg(F.count_distinct("npi").alias("_n"))
-    )
-    counted = groups.select(*keys).distinct().join(counts, keys, "left").select(
-        *keys, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("provider_count")
+    counted = groups.select(*GAP_COUNTY).distinct().join(counts, list(GAP_COUNTY), "left").select(
+        *GAP_COUNTY, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("provider_count")
     )
     rate = ratio(F.col("provider_count") * 1000, F.col("population_65plus"))
     return (
         counted.withColumn("_rate", rate)
         .filter(F.col("_rate") < max_rate)
         .select(
-            *keys, "provider_count",
+            *GAP_COUNTY, "provider_count",
             round_half_up("_rate", 2).alias("providers_per_1000_elderly"),
             F.when(F.col("_rate") < max_rate / 2, "Critical Gap")
             .otherwise("Moderate Gap").alias("coverage_status"),
         )
-        .orderBy(F.col("providers_per_1000_elderly").asc_nulls_last(),
-                 *_asc(["state_name", "county_name", "population_65plus"]))
+        .orderBy(F.col("providers_per_1000_elderly").asc_nulls_last(), *_asc(list(GAP_COUNTY)))
     )
 
 
@@ -157,27 +148,28 @@ def county_provider_gaps(county_mart: DataFrame, utilization: DataFrame, zip_geo
     Providers are placed in counties by their ZIP through the ZIP-to-county
     table; repeated (county, provider) pairs are removed by the distinct count.
     """
-    groups = county_mart.filter(F.col("population_65plus") > min_elderly).select(
-        "state_name", "county_name", "population_65plus", "county_fips"
-    )
-    pairs = (
+    groups = county_mart.filter(F.col("population_65plus") > min_elderly).select(*GAP_COUNTY, "county_fips")
+    counts = (
         utilization.select("zip_code", "npi")
         .join(zip_geo.select("zip_code", "county_fips"), "zip_code")
-        .select("county_fips", "npi")
+        .join(groups, "county_fips")
+        .groupBy(*GAP_COUNTY).agg(F.count_distinct("npi").alias("_n"))
     )
-    return _gap_report(groups, pairs, "county_fips", max_rate)
+    return _gap_report(groups, counts, max_rate)
 
 
 def county_provider_gaps_literal(county_mart: DataFrame, utilization_literal: DataFrame,
                                  min_elderly: int = 10_000,
                                  max_rate: float = 10.0) -> DataFrame:
-    """County gaps matching the county's state code to the provider's state text."""
-    groups = county_mart.filter(F.col("population_65plus") > min_elderly).select(
-        "state_name", "county_name", "population_65plus",
-        F.col("state_fips").alias("_link"),
-    )
-    pairs = utilization_literal.select(F.col("state").alias("_link"), "npi")
-    return _gap_report(groups, pairs, "_link", max_rate)
+    """County gaps matching the county's state code to the provider's state text.
+
+    Providers are counted once per state text, before any county meets them.
+    """
+    groups = county_mart.filter(F.col("population_65plus") > min_elderly).select(*GAP_COUNTY, "state_fips")
+    per_state = utilization_literal.groupBy("state").agg(F.count_distinct("npi").alias("_n"))
+    counts = groups.distinct().join(per_state, F.col("state_fips") == F.col("state")).groupBy(
+        *GAP_COUNTY).agg(F.sum("_n").alias("_n"))
+    return _gap_report(groups, counts, max_rate)
 
 
 def market_saturation(provider_mart: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,22 +47,32 @@ def flatten_facility_features(features: DataFrame, as_of=None) -> DataFrame:
         F.col("geometry.x").cast("double").alias("longitude"),
         F.col("geometry.y").cast("double").alias("latitude"),
         F.lit(as_date(as_of)).alias("load_date"),
+        *[F.col(c) for c in features.columns if c == "source"],
     )
 
 
-def read_facility_feature_pages(spark: SparkSession, paths: str | list[str],
-                                as_of=None) -> DataFrame:
-    """Read saved result pages of the facility map service (JSON documents with
-    a ``features`` array) and flatten them, one row per feature.
+def read_feature_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Features of saved result pages of the facility map service, with their ``source`` file.
 
-    A page with an empty ``features`` array contributes no rows.
+    Pages are JSON documents with a ``features`` array; an empty one
+    contributes no rows.  A coordinate that is no number stops the read with
+    the file and column.
     """
-    page = T.StructType([
-        T.StructField("features", T.ArrayType(schemas.FACILITY_FEATURES), True),
-    ])
+    text_point = "struct<x: string, y: string>"
+    page = f"features array<struct<attributes: {schemas.FACILITY_ATTRIBUTES.simpleString()}, geometry: {text_point}>>"
     pages = spark.read.schema(page).option("multiLine", True).json(paths)
-    features = pages.select(F.explode("features").alias("f")).select("f.*")
-    return flatten_facility_features(features, as_of)
+    rows = pages.select(F.explode("features").alias("f"), F.col("_metadata.file_path").alias("source"))
+    point = F.struct(*[
+        _typed(F.col(f"f.geometry.{axis.name}"), axis, F.col("source")).alias(axis.name)
+        for axis in schemas.FACILITY_FEATURES["geometry"].dataType.fields
+    ])
+    return rows.select("f.attributes", F.when(F.col("f.geometry").isNotNull(), point).alias("geometry"), "source")
+
+
+def read_facility_feature_pages(spark: SparkSession, paths: str | list[str],
+                                as_of=None) -> DataFrame:
+    """Saved result pages of the facility map service, flattened to one row per feature."""
+    return flatten_facility_features(read_feature_pages(spark, paths).drop("source"), as_of)
 
 
 def keep_utilization_columns(lines: DataFrame,
@@ -119,8 +129,19 @@ def _headers(encoding: str):
     return run
 
 
+def _typed(value: Column, field: T.StructField, path: Column) -> Column:
+    """Text as its declared type; a value that does not fit stops the read and is named."""
+    if isinstance(field.dataType, T.StringType):
+        return value
+    typed = value.try_cast(field.dataType)
+    return F.when(value.isNotNull() & typed.isNull(), F.raise_error(F.concat(
+        F.lit(f"column {field.name} holds a value that is no {field.dataType.simpleString()}: "),
+        value, F.lit(" in "), path,
+    ))).otherwise(typed)
+
+
 def read_csv_text(spark: SparkSession, paths: str | list[str], schema: T.StructType,
-                  encoding: str = "UTF-8") -> DataFrame:
+                  encoding: str = "UTF-8", line_breaks: bool = False, source: bool = False) -> DataFrame:
     """Read comma-separated files with header rows, binding columns by name.
 
     The files' headers are read first, from their heads alone; files with the
@@ -131,26 +152,36 @@ def read_csv_text(spark: SparkSession, paths: str | list[str], schema: T.StructT
     commas, doubled quotes and surrounding spaces.  A value that does not fit
     its type stops the read with the file, column and value.  A file that
     starts with ``#`` is a placeholder without rows.
+
+    ``line_breaks`` also accepts line breaks within quotes; each file is then
+    read by one task.  ``source`` adds the path of each row's file.
     """
     files = spark.read.format("binaryFile").load(paths).select("path")
     layouts: dict[tuple[str, ...], list[str]] = {}
     for row in files.mapInPandas(_headers(encoding), "path string, header array<string>").collect():
         if row["header"] and not row["header"][0].startswith("#"):
             layouts.setdefault(tuple(row["header"]), []).append(row["path"])
-    parts = [_scan_layout(spark, sorted(same), header, schema, encoding)
+    parts = [_scan_layout(spark, sorted(same), header, schema, encoding, line_breaks)
              for header, same in sorted(layouts.items())]
     if not parts:
-        return spark.createDataFrame([], schema)
+        parts = [empty_feed(spark, schema)]
+    if not source:
+        parts = [part.drop("source") for part in parts]
     return reduce(DataFrame.unionByName, parts)
 
 
+def empty_feed(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, with the declared columns and ``source``."""
+    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("source", T.StringType())]))
+
+
 def _scan_layout(spark: SparkSession, paths: list[str], header: tuple[str, ...],
-                 schema: T.StructType, encoding: str) -> DataFrame:
-    """Files that share one header, as the declared columns."""
+                 schema: T.StructType, encoding: str, line_breaks: bool) -> DataFrame:
+    """Files that share one header, as the declared columns and ``source``."""
     fields = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(header))])
     lines = (
         spark.read.schema(fields).option("header", True).option("escape", '"')
-        .option("encoding", encoding).option("mode", "PERMISSIVE")
+        .option("encoding", encoding).option("mode", "PERMISSIVE").option("multiLine", line_breaks)
         .option("nullValue", NO_NULL_TOKEN).csv(paths)
     )
     columns = []
@@ -158,15 +189,9 @@ def _scan_layout(spark: SparkSession, paths: list[str], header: tuple[str, ...],
         if f.name not in header:
             value = F.lit(None).cast(f.dataType)
         else:
-            value = F.col(f"_c{header.index(f.name)}")
-            if not isinstance(f.dataType, T.StringType):
-                typed = value.try_cast(f.dataType)
-                value = F.when(value.isNotNull() & typed.isNull(), F.raise_error(F.concat(
-                    F.lit(f"column {f.name} holds a value that is no {f.dataType.simpleString()}: "),
-                    value, F.lit(" in "), F.col("_metadata.file_path"),
-                ))).otherwise(typed)
+            value = _typed(F.col(f"_c{header.index(f.name)}"), f, F.col("_metadata.file_path"))
         columns.append(value.alias(f.name))
-    return lines.select(*columns)
+    return lines.select(*columns, F.col("_metadata.file_path").alias("source"))
 
 
 CSV_FEED = schemas.COUNTY_SPENDING
@@ -183,16 +208,18 @@ def read_latin1_census(spark: SparkSession, paths: str | list[str]) -> DataFrame
     return read_csv_text(spark, paths, schemas.COUNTY_POPULATION, encoding="ISO-8859-1")
 
 
-def read_utilization_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_utilization_csv(spark: SparkSession, paths: str | list[str], line_breaks: bool = False,
+                         source: bool = False) -> DataFrame:
     """The large utilization CSV feed: identifiers as text, measures typed.
 
-    ``landed_at`` is ISO-8601 UTC text and becomes a timestamp.
+    ``landed_at`` is ISO-8601 UTC text and becomes a timestamp.  The options
+    are those of ``read_csv_text``.
     """
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if f.name == "landed_at" else f.dataType, True)
         for f in schemas.PROVIDER_LINES.fields
     ])
-    df = read_csv_text(spark, paths, text_schema)
+    df = read_csv_text(spark, paths, text_schema, line_breaks=line_breaks, source=source)
     return df.withColumn("landed_at", F.to_timestamp("landed_at"))
 
 
@@ -269,7 +296,7 @@ def _workbook_rows(schema: T.StructType):
     def parse(batches):
         for batch in batches:
             out: list[list] = []
-            for content in batch["content"]:
+            for path, content in zip(batch["path"], batch["content"]):
                 rows = first_sheet_rows(bytes(content))
                 if not rows:
                     continue
@@ -279,28 +306,40 @@ def _workbook_rows(schema: T.StructType):
                     if not any(v is not None for v in row):
                         continue
                     out.append([row[pos[n]] if n in pos and pos[n] < len(row) else None
-                                for n in names])
-            yield pd.DataFrame(out, columns=names, dtype=object)
+                                for n in names] + [path])
+            yield pd.DataFrame(out, columns=[*names, "source"], dtype=object)
 
     return parse
 
 
-def read_workbooks(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+def read_workbooks(spark: SparkSession, paths: str | list[str], schema: T.StructType,
+                   source: bool = False) -> DataFrame:
     """Rows of the first sheet of every workbook, the first row being the header.
 
     Spark has no spreadsheet source, so each file is loaded whole as binary
     (one row per file, spread over tasks) and parsed with the standard zip
     and XML libraries inside the task.  Cells are bound by header name and
-    cast to the declared types; later sheets are ignored.
+    cast to the declared types; later sheets are ignored.  ``source`` adds the
+    path of each row's file.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    files = spark.read.format("binaryFile").load(paths).select("content")
+    text_schema = T.StructType([
+        T.StructField(name, T.StringType(), True) for name in (*schema.names, "source")])
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
     rows = files.mapInPandas(_workbook_rows(schema), text_schema)
-    return rows.select(*[
-        (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast(f.dataType))
-        .alias(f.name)
-        for f in schema.fields
-    ])
+    return rows.select(*[_typed(F.col(f.name), f, F.col("source")).alias(f.name) for f in schema.fields],
+                       *(["source"] if source else []))
+
+
+def read_workbooks_or_text(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+    """Workbooks and comma-separated files, told apart by their first bytes, with ``source``."""
+    heads = spark.read.format("binaryFile").load(paths).select("path").mapInPandas(
+        _first_bytes(len(ZIP_MAGIC)), "path string, head binary").collect()
+    books = [r["path"] for r in heads if bytes(r["head"]) == ZIP_MAGIC]
+    texts = [r["path"] for r in heads if bytes(r["head"]) != ZIP_MAGIC]
+    parts = [read_workbooks(spark, books, schema, source=True)] if books else []
+    if texts:
+        parts.append(read_csv_text(spark, texts, schema, line_breaks=True, source=True))
+    return reduce(DataFrame.unionByName, parts) if parts else empty_feed(spark, schema)
 
 
 def read_ruca_workbook(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -308,7 +347,7 @@ def read_ruca_workbook(spark: SparkSession, paths: str | list[str]) -> DataFrame
     return read_workbooks(spark, paths, schemas.RUCA_ZIPS)
 
 
-def _is_missing(exc: Exception) -> bool:
+def is_missing(exc: Exception) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "does not exist" in text.lower()
 
@@ -345,7 +384,7 @@ def read_first_available(spark: SparkSession, candidates: list[str],
                 .mapInPandas(_first_bytes(len(ZIP_MAGIC)), "path string, head binary").first()
             )
         except Exception as exc:
-            if _is_missing(exc):
+            if is_missing(exc):
                 continue
             raise
         if head is None:
@@ -367,7 +406,7 @@ def read_or_empty(spark: SparkSession, path: str,
     try:
         return read_csv_text(spark, path, schema)
     except Exception as exc:
-        if _is_missing(exc):
+        if is_missing(exc):
             return spark.createDataFrame([], schema)
         raise
 

@@ -8,8 +8,6 @@ import os
 import random
 import tempfile
 
-from pyspark.sql import functions as F
-
 
 from caregap.operators.dedup import OUTPUT_COLUMNS, latest_lines, merge_delivery
 from caregap.operators.geo import EARTH_RADIUS_MILES, nearest_facility
@@ -113,8 +111,6 @@ def test_deduplicate_keeps_greatest_preference(spark):
 
 
 def test_nearest_facility_with_clustered_sites(spark):
-    from caregap.operators.geo import GRID_LEVELS, starting_level
-
     rnd = random.Random(9)
     # A third of the sites share one point; the smallest id there must win.
     sites = [(f"C{i:03d}", 40.0, -100.0) for i in range(200)]
@@ -129,6 +125,3 @@ def test_nearest_facility_with_clustered_sites(spark):
     for z, (d, f) in want.items():
         assert abs(got[z][0] - d) < 1e-6 and got[z][1] == f, (z, got[z], (d, f))
     assert got["99999"][1] == "C000"
-    sites_df = fdf.groupBy(F.col("latitude").alias("f_lat"), F.col("longitude").alias("f_lon")).agg(
-        F.min("facility_id").alias("facility_id"))
-    assert GRID_LEVELS[starting_level(sites_df, GRID_LEVELS)] <= 7.2
