@@ -96,6 +96,28 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(float)
 
 
+def _best_of(asked: pa.Table, held: pa.Table, count: int, cells: int = 2_000_000) -> pa.Table:
+    """``head``, ``id`` and ``score`` of the ``count`` best of ``held`` for each of ``asked``.
+
+    Scores ``cells`` pairs at a time, so memory does not grow with both tables.
+    """
+    if not asked.num_rows or not held.num_rows:
+        return pa.table({"head": asked["head"][:0], "id": held["id"][:0], "score": pa.array([], pa.float64())})
+    by_id = np.argsort(held["id"].to_numpy(), kind="stable")
+    points, candidates = _matrix(asked["v"]), _matrix(held["v"])[by_id].T
+    best, best_scores = [], []
+    step = max(1, cells // held.num_rows)
+    for at in range(0, len(points), step):
+        scores = points[at:at + step] @ candidates
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        best.append(by_id[top])
+        best_scores.append(np.take_along_axis(scores, top, axis=1))
+    top = np.concatenate(best)
+    rows = np.repeat(np.arange(len(top)), top.shape[1])
+    return pa.table({"head": asked["head"].take(pa.array(rows)), "id": held["id"].take(pa.array(top.ravel())),
+                     "score": np.concatenate(best_scores).ravel()})
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
     vector_col: str = "embedding", trees: int = 8, leaves: int = 16, sample_rows: int = 50_000,
@@ -109,7 +131,8 @@ def nearest_neighbours(
     a tree, and files every vector.  A query walks it until the leaves it met
     hold ``effort`` times as many entries as there are vectors, of the ``trees``
     entries of each; vectors without any clusters need about 1 for a recall of
-    0.95, clustered ones far less.
+    0.95, clustered ones far less.  Where a leaf holds, or is searched by, more
+    than about ``block_rows`` vectors, they are compared in blocks of that size.
     Vectors that are null, zero, of another length than most, or hold a null,
     NaN or infinite component take no part; rows that repeat an id count once.
     """
@@ -162,6 +185,22 @@ def nearest_neighbours(
     enough = max(effort * sizes.sum() / trees, trees * 50 * k)
     blocks = -(-sizes // block_rows)  # a leaf with very many vectors is searched in blocks
 
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                points = np.c_[_matrix(batch.column("v")), np.zeros(batch.num_rows)]
+                found = [leaf for point in points for leaf in forest.search(point, sizes, enough)]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["leaf"])
+
+    visits = np.zeros(forest.leaves, int)
+    for row in heads.select("v").mapInArrow(visit, "leaf long").groupBy("leaf").count().collect():
+        visits[row["leaf"]] = row["count"]
+
+    def split_into(parts: np.ndarray) -> Column:
+        """The entry of ``parts`` for the row's leaf, 1 at least."""
+        many = [F.when(F.col("leaf") == leaf, n) for leaf, n in enumerate(parts.tolist()) if n > 1]
+        return F.coalesce(*many, F.lit(1))
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -175,22 +214,17 @@ def nearest_neighbours(
                 ["head", "v", "leaf", "block"])
 
     probes = heads.select("head", "v").mapInArrow(probe, f"head {kind}, v array<double>, leaf long, block long")
-    many = {leaf: n for leaf, n in enumerate(blocks.tolist()) if n > 1}
-    in_blocks = F.coalesce(*[F.when(F.col("leaf") == leaf, n) for leaf, n in many.items()], F.lit(1))
-    filed = filed.withColumn("block", F.pmod(F.xxhash64("id"), in_blocks).cast("long"))
+    filed = filed.withColumn("block", F.pmod(F.xxhash64("id"), split_into(blocks)).cast("long"))
+    # Each block of a leaf's queries meets every block of its vectors.
+    asked_in = split_into(-(-visits // block_rows))
+    probes = probes.withColumn("part", F.pmod(F.xxhash64("head"), asked_in).cast("int"))
+    filed = filed.withColumn("part", F.explode(F.sequence(F.lit(0), asked_in - 1)))
 
     def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not asked.num_rows or not held.num_rows:
-            return pa.table({"head": asked["head"][:0], "id": held["id"][:0], "score": pa.array([], pa.float64())})
-        ids = held["id"].to_numpy()
-        by_id = np.argsort(ids, kind="stable")
-        scores = _matrix(asked["v"]) @ _matrix(held["v"])[by_id].T
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
-        rows = np.repeat(np.arange(len(scores)), top.shape[1])
-        return pa.table({"head": asked["head"].take(pa.array(rows)), "id": held["id"].take(pa.array(by_id[top.ravel()])),
-                         "score": scores[rows, top.ravel()]})
-
-    ranked = probes.groupBy("leaf", "block").cogroup(filed.groupBy("leaf", "block")).applyInArrow(rank, result)
+        return _best_of(asked, held, k + 1)
+
+    key = ["leaf", "block", "part"]
+    ranked = probes.groupBy(*key).cogroup(filed.groupBy(*key)).applyInArrow(rank, result)
     best = Window.partitionBy("head").orderBy(F.desc("score"), "id")
     ranked = ranked.groupBy("head", "id").agg(F.max("score").alias("score"))
     ranked = ranked.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
