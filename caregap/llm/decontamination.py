@@ -40,17 +40,26 @@ def contained_items(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_shared``, ``n_item`` and ``containment`` per leak.
 
-    Words are runs of letters and digits in lower case.  A text of fewer words
-    than a shingle has one shingle, all its words; one without words has none
-    and is never matched.  Repeated documents or items give one row per pair of
+    Words are runs of letters and digits in lower case, so a clause written
+    without spaces is one word.  An item of fewer words than a shingle has one
+    shingle, all its words, and is found wherever they stand in a row; a text
+    without words is never matched.  Repeated documents or items give one row per pair of
     ids; rows without an id are ignored.
     """
     tests = id_and_text(items, item_id_col, item_text_col).where("doc_id IS NOT NULL").select(
         F.col("doc_id").alias("item_id"), _words(F.col("text")).alias("words")
-    ).select("item_id", F.array_distinct(_shingles("words", shingle_words, _text)).alias("grams"),
+    ).select("item_id", F.size("words").alias("n_words"),
+             F.array_distinct(_shingles("words", shingle_words, _text)).alias("grams"),
              F.array_distinct(_shingles("words", shingle_words, F.xxhash64)).alias("hashes"))
     tests = stored(tests.where(F.size("grams") > 0), "benchmark_shingles")
 
+    # Short items are looked up among the documents' runs of as many words.
+    short = tests.where(F.col("n_words") < shingle_words).select("n_words").distinct().collect()
+    lengths = [shingle_words, *sorted(row["n_words"] for row in short)]
+
+    def runs(join) -> Column:
+        return F.concat(*[_shingles("words", n, join) for n in lengths])
+
     # A size class holds items of up to `top` shingles.  Of n shingles, a
     # document lacks at most n - ceil(share * n), so one more than that many
     # minima cannot all be missing; the class takes the number of its largest.
@@ -62,7 +71,7 @@ def contained_items(
 
     texts = id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL")
     words = texts.select("doc_id", _words(F.col("text")).alias("words"))
-    held = words.select("doc_id", F.explode(_shingles("words", shingle_words, F.xxhash64)).alias("hash"))
+    held = words.select("doc_id", F.explode(runs(F.xxhash64)).alias("hash"))
     candidates = stored(held.join(sketches, "hash", "left_semi").distinct(), "leak_candidates")
 
     grams = tests.select("item_id", F.size("grams").alias("n_item"), "hashes", "grams")
@@ -73,7 +82,7 @@ def contained_items(
         F.collect_list(F.struct("item_id", "n_item", "grams")).alias("items"))
     verified = texts.join(wanted, "doc_id").select(
         "doc_id", "items", _words(F.col("text")).alias("words")
-    ).select("doc_id", "items", F.array_distinct(_shingles("words", shingle_words, _text)).alias("own"))
+    ).select("doc_id", "items", F.array_distinct(runs(_text)).alias("own"))
     return verified.select("doc_id", F.inline(F.transform("items", lambda t: F.struct(
         t["item_id"].alias("item_id"),
         F.size(F.array_intersect(t["grams"], F.col("own"))).alias("n_shared"),
