@@ -576,7 +576,7 @@ def approx_providers_by_state_job(spark, data_dir):
 
 def _county_profile(c: _Context) -> DataFrame:
     s = c.staged
-    return metrics.county_profile(s.population, s.facilities, s.utilization, s.ruca, s.spending,
+    return metrics.county_profile(s.population, s.facilities, s.utilization, s.ruca, s.spending_coded,
                                   c.feeds.zip_geo)
 
 

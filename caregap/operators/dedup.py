@@ -81,16 +81,27 @@ def merge_new_deliveries(spark: SparkSession, warehouse: str, staged: DataFrame)
     """Bring the current-lines table of ``warehouse`` up to date with ``staged``.
 
     ``staged`` holds staging utilization rows with ``landed_at`` and
-    ``source_file``.  Names of merged files are kept beside the table, and only
-    files not named there are merged, all in one step.  The names are written
+    ``source_file``.  A landing is what one file held at one instant; a file
+    name can land many times.  Merged landings are kept beside the table with a
+    checksum of their lines, and only landings that are new, or hold other lines
+    than when they were merged, are merged, all in one step.  The list is written
     last: a run that stops before that merges the same lines again, which
     changes nothing.
     """
-    names = f"{warehouse}/staging/merged_deliveries"
-    merged = _read_if_present(spark, names, "source_file string")
-    fresh = staged.join(merged, "source_file", "left_anti") if merged else staged
+    shared_work_root(spark)
+    path = f"{warehouse}/staging/merged_landings"
+    landings = staged.groupBy("source_file", "landed_at").agg(
+        F.sum(F.pmod(F.xxhash64(*OUTPUT_COLUMNS), F.lit(2**31))).alias("lines_sum"))
+    merged = _read_if_present(spark, path, "source_file string, landed_at timestamp, lines_sum long")
+    if merged:
+        landings = landings.exceptAll(merged)
+    landings = landings.checkpoint()
+    new = landings.select(F.col("source_file").alias("_file"), F.col("landed_at").alias("_at"))
+    fresh = staged.join(
+        new, F.col("source_file").eqNullSafe(F.col("_file")) & F.col("landed_at").eqNullSafe(F.col("_at")),
+        "left_semi")
     current = merge_delivery(spark, f"{warehouse}/staging/current_utilization_lines", fresh)
-    fresh.select("source_file").distinct().write.mode("append").parquet(names)
+    landings.write.mode("append").parquet(path)
     return current
 
 

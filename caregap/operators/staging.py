@@ -203,8 +203,10 @@ def stage_spending(spending: DataFrame, state_dim: DataFrame, as_of=None) -> Dat
 
     The state name is matched to the state code table ignoring case and
     surrounding space; unmatched names stay as trimmed.  The code table has
-    one row per state, so it is broadcast and the join never shuffles.
+    one row per state, so it is broadcast and the join never shuffles.  County
+    codes are kept where the feed has them, with their leading zero restored.
     """
+    code = F.lpad(strip_space("county_fips"), 5, "0") if "county_fips" in spending.columns else F.lit(None)
     names = state_dim.select(
         F.lower(F.col("state_name")).alias("_state_key"),
         F.col("state_name").alias("_canonical"),
@@ -215,7 +217,7 @@ def stage_spending(spending: DataFrame, state_dim: DataFrame, as_of=None) -> Dat
         .join(F.broadcast(names), "_state_key", "left")
         .select(
             F.coalesce(F.col("_canonical"), trimmed).alias("state"),
-            F.lit(None).cast("string").alias("county_fips"),
+            code.cast("string").alias("county_fips"),
             F.col("county").alias("county_name"),
             F.col("fiscal_year").cast("int").alias("fiscal_year"),
             F.lit(SPENDING_PROGRAM).alias("program_type"),

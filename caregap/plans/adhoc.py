@@ -43,15 +43,18 @@ def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], statement: str)
     return spark.sql(statement)
 
 
-def sql_over_layers(spark: SparkSession, warehouse: str, statement: str, **code_tables: DataFrame) -> DataFrame:
+def sql_over_layers(spark: SparkSession, warehouse: str, statement: str, schema_prefix: str = "",
+                    **code_tables: DataFrame) -> DataFrame:
     """Run ``statement`` over the stored tables of ``warehouse``, each named ``layer.table``.
 
     The layers become schemas of the session's catalog holding one view per
     stored table, replaced on each call; ``code_tables`` are temporary views.
+    In a catalog that uses these schema names otherwise, a ``schema_prefix``
+    keeps them apart: the statement then says ``<prefix>layer.table``.
     """
     for layer, tables in LAYERS.items():
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_prefix}{layer}")
         for name in tables:
-            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS "
+            spark.sql(f"CREATE OR REPLACE VIEW {schema_prefix}{layer}.{name} AS "
                       f"SELECT * FROM parquet.`{table_path(warehouse, layer, name)}`")
     return adhoc_sql(spark, code_tables, statement)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from caregap.operators import marts as M
 from caregap.operators import staging as S
 from caregap.sources.feeds import FEED_NAMES, Feeds
-from caregap.sources.readers import flatten_facility_features, stamp_load
+from caregap.sources.readers import flatten_facility_features, is_missing, stamp_load
 from caregap.sources.schemas import ROW_COUNTS
 from caregap.sources.writers import replace_table
 
@@ -51,6 +51,11 @@ class Staged:
     def spending(self) -> DataFrame:
         return S.stage_spending(self._feeds.county_spending, self._feeds.state_dim, self._as_of)
 
+    @cached_property
+    def spending_coded(self) -> DataFrame:
+        """The spending records with the code of their county."""
+        return S.stage_spending(self._feeds.county_spending_coded, self._feeds.state_dim, self._as_of)
+
 
 class Marts:
     """The four marts, each planned from the staging tables on first use."""
@@ -241,8 +246,8 @@ def table_row_counts(spark: SparkSession, folder: str, names: tuple[str, ...]) -
     for name in names:
         try:
             present[name] = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-        except Exception as exc:  # a missing path raises AnalysisException
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
+        except Exception as exc:
+            if not is_missing(exc):
                 raise
             missing.append(name)
     out = row_counts(spark, present) if present else None

@@ -159,13 +159,32 @@ def dominant_class(ruca: DataFrame, zip_geo: DataFrame) -> DataFrame:
     )
 
 
+def spending_by_county(spending: DataFrame, population: DataFrame) -> DataFrame:
+    """``county_fips`` and the sum of its spending records as ``va_spending``.
+
+    A record belongs to the county of its code.  One without a code belongs to
+    the county of its name (compared without case or the ' County' suffix), if
+    only one county of the state has that name; else it is left out, so that no
+    record ever counts for two counties.
+    """
+    name = county_name_key(F.col("county_name")).alias("_name")
+    named = population.groupBy(F.col("state_name").alias("state"), name).agg(
+        F.min("county_fips").alias("_only"), F.max("county_fips").alias("_last")
+    ).where("_only = _last").drop("_last")
+    return (
+        spending.groupBy("state", name, "county_fips").agg(F.sum("expenditure_amount").alias("va_spending"))
+        .join(named, ["state", "_name"], "left")
+        .groupBy(F.coalesce("county_fips", "_only").alias("county_fips"))
+        .agg(F.sum("va_spending").alias("va_spending"))
+    )
+
+
 def county_profile(population: DataFrame, facilities: DataFrame, utilization: DataFrame,
                    ruca: DataFrame, spending: DataFrame, zip_geo: DataFrame) -> DataFrame:
     """One row per county joining every feed, aggregated to the county first.
 
     Providers and utilization spending are placed by ZIP; veterans' spending
-    by state and county name (names compared without case or the ' County'
-    suffix), summed over all fiscal years.
+    by ``spending_by_county``, summed over all fiscal years.
     """
     geo = zip_geo.select("zip_code", "county_fips")
     fac = (
@@ -182,19 +201,14 @@ def county_profile(population: DataFrame, facilities: DataFrame, utilization: Da
             .alias("medicare_spending"),
         )
     )
-    va = spending.groupBy(
-        F.col("state").alias("_st"), county_name_key(F.col("county_name")).alias("_cn")
-    ).agg(F.sum("expenditure_amount").alias("va_spending"))
     counties = population.select(
-        "county_fips", "state_fips", "state_name", "county_name", "population_total",
-        "population_65plus",
-        county_name_key(F.col("county_name")).alias("_cn"),
+        "county_fips", "state_fips", "state_name", "county_name", "population_total", "population_65plus",
     )
     joined = (
         counties.join(dominant_class(ruca, zip_geo), "county_fips", "left")
         .join(fac, "county_fips", "left")
         .join(util, "county_fips", "left")
-        .join(va, (counties["state_name"] == va["_st"]) & (counties["_cn"] == va["_cn"]), "left")
+        .join(spending_by_county(spending, population), "county_fips", "left")
     )
     va_amt = F.coalesce(F.col("va_spending"), F.lit(0.0))
     med_amt = F.coalesce(F.col("medicare_spending"), F.lit(0.0))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from caregap.sources import readers
-from caregap.sources.schemas import FEED_SCHEMAS
+from caregap.sources.schemas import COUNTY_SPENDING_CODED, FEED_SCHEMAS
 
 FEED_NAMES = tuple(FEED_SCHEMAS)
 
@@ -20,10 +21,10 @@ class MissingFeedError(FileNotFoundError):
     """A required feed has no file in the landing folder."""
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one feed saved as Parquet under ``folder`` (``<name>.parquet``).
 
-    The declared schema binds columns by name, so a file whose column order
+    The declared schema, or the one given for a table that is not a feed, binds columns by name, so a file whose column order
     differs still reads correctly, and Parquet column pruning and filter
     pushdown apply to every later projection.  A missing optional feed reads
     as an empty typed table; a missing required feed raises
@@ -31,10 +32,9 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     try:
-        return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
+        return spark.read.schema(schema or FEED_SCHEMAS[name]).parquet(path)
     except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" not in text and "does not exist" not in text.lower():
+        if not readers.is_missing(exc):
             raise
         if name in OPTIONAL_FEEDS:
             return spark.createDataFrame([], FEED_SCHEMAS[name])
@@ -82,6 +82,16 @@ class Feeds:
     def county_spending(self) -> DataFrame:
         return self._open("county_spending")
 
+    @cached_property
+    def county_spending_coded(self) -> DataFrame:
+        """County spending with the code of each record's county, null where it is not known."""
+        try:
+            if self.folder:
+                return read_feed(self.spark, self.folder, "county_spending_coded", COUNTY_SPENDING_CODED)
+        except MissingFeedError:
+            pass
+        return self.county_spending.withColumn("county_fips", F.lit(None).cast("string"))
+
     @cached_property
     def state_dim(self) -> DataFrame:
         return self._open("state_dim")

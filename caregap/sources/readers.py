@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -348,8 +349,10 @@ def read_ruca_workbook(spark: SparkSession, paths: str | list[str]) -> DataFrame
 
 
 def is_missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text.lower()
+    """Whether an error says that a path names no file, and nothing else."""
+    if isinstance(exc, AnalysisException):
+        return exc.getCondition() == "PATH_NOT_FOUND"
+    return isinstance(exc, FileNotFoundError)
 
 
 ZIP_MAGIC = b"PK\x03\x04"

@@ -51,6 +51,9 @@ COUNTY_SPENDING = _struct(
     ("state", S), ("county", S), ("expenditure_amount", D), ("fiscal_year", I),
 )
 
+# The same records as published later, each with the code of its county.
+COUNTY_SPENDING_CODED = T.StructType([*COUNTY_SPENDING.fields, T.StructField("county_fips", S, True)])
+
 STATE_DIM = _struct(("state_fips", S), ("state_abbr", S), ("state_name", S))
 
 ZIP_GEO = _struct(("zip_code", S), ("county_fips", S), ("latitude", D), ("longitude", D))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,22 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    # The declared schema also reads an empty partitioned table (no data files).
+    if partition_by and not _has_files(df.sparkSession, path):
+        # Without rows there are no folders: one empty file tells other readers the columns.
+        df.limit(0).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return False
+    return True
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write an ordered report as one comma-separated file with a header row.
 

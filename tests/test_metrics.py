@@ -81,3 +81,24 @@ def test_county_profile_against_pandas(spark):
         staged.population, staged.facilities, staged.utilization, staged.ruca, staged.spending,
         feeds.zip_geo)))
     assert by_class.counties.sum() == len(pop)
+
+
+def test_counties_of_one_name_keep_their_own_spending(spark):
+    population = spark.createDataFrame(
+        [("01001", "Aland", "Lake County"), ("01003", "Aland", "lake"), ("01005", "Aland", "Hill County")],
+        "county_fips string, state_name string, county_name string")
+    spending = spark.createDataFrame(
+        [("Aland", "Lake County", "01001", 10.0), ("Aland", "Lake", "01003", 5.0), ("Aland", "Hill", None, 3.0),
+         ("Aland", "Lake County", None, 100.0), ("Aland", "Hill County", "01005", None)],
+        "state string, county_name string, county_fips string, expenditure_amount double")
+    got = {r["county_fips"]: r["va_spending"] for r in metrics.spending_by_county(spending, population).collect()}
+    # A record that could be of either Lake County counts for neither.
+    assert got == {"01001": 10.0, "01003": 5.0, "01005": 3.0, None: 100.0}
+
+
+def test_profile_never_exceeds_the_spending_feed(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    profile = jobs.county_profile_job(spark, data_dir).agg({"va_spending": "sum"}).first()[0]
+    feed = spark.read.parquet(f"{data_dir}/county_spending_coded.parquet")
+    assert 0.98 * feed.agg({"expenditure_amount": "sum"}).first()[0] < profile <= (
+        feed.agg({"expenditure_amount": "sum"}).first()[0] + 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -38,6 +39,35 @@ def test_only_new_deliveries_are_merged(spark, sf0001):
     assert files() == after
 
 
+def test_a_file_name_that_lands_again(spark):
+    def lines(*rows):
+        return spark.createDataFrame(
+            [(npi, "H1", 2020, "AA", "00001", "P", count, 11, 1.0, 1.0, dt.datetime(2021, 5, day), "util_2020.csv")
+             for npi, count, day in rows],
+            "npi string, hcpcs_code string, year int, state string, zip_code string, provider_name string, "
+            "service_count int, beneficiary_count int, submitted_charge double, allowed_amount double, "
+            "landed_at timestamp, source_file string")
+
+    # Two instants under one name, then other lines of an instant merged before.
+    deliveries = [lines(("1", 5, 1), ("2", 5, 1)), lines(("1", 7, 2)), lines(("3", 5, 1), ("4", 5, 1))]
+    warehouse = new_run_folder(spark, "warehouse")
+    for delivery in deliveries:
+        merged = merge_new_deliveries(spark, warehouse, delivery)
+    whole = deliveries[0].union(deliveries[1]).union(deliveries[2])
+    assert sorted(merged.collect()) == sorted(latest_lines(whole).collect())
+    assert sorted(merge_new_deliveries(spark, warehouse, whole).collect()) == sorted(latest_lines(whole).collect())
+
+
+def test_sql_over_layers_without_optional_feeds(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="caregap-feeds-")
+    for feed in ("facility_features", "ruca_zips", "county_population", "state_dim", "zip_geo"):
+        os.symlink(f"{sf0001}/{feed}.parquet", f"{folder}/{feed}.parquet")
+    rows = jobs.sql_over_layers_job(spark, folder).collect()
+    assert len(rows) == spark.read.parquet(f"{sf0001}/state_dim.parquet").count()
+    assert all(r["delivered_lines"] == r["providers"] == r["va_spending"] == 0 for r in rows)
+    assert sum(r["facilities"] for r in rows) > 0
+
+
 def test_refresh_twice_replaces_tables(spark, sf0001):
     warehouse = new_run_folder(spark, "warehouse")
     first = sorted(jobs.refresh_layers_job(spark, sf0001, warehouse).collect())
