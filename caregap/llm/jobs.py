@@ -7,12 +7,13 @@ tables and whole texts, and returns ids with digests of what was found.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caregap.llm import (
-    decontamination, forest_search, language_mixture, license_diagonals, line_chunks, near_duplicates,
-    packing, repeated_passages, secret_ledger, toxic_segments,
+    decontamination, forest_search, language_mixture, license_diagonals, line_chunks, merkle_manifest,
+    near_duplicates, packing, repeated_passages, secret_ledger, toxic_segments,
 )
 from caregap.llm.common import fold_of, read_table
 
@@ -62,6 +63,28 @@ def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "removed_lines", "text")
 
 
+def manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a manifest by language, tried on texts that were changed for the trial.
+
+    A third of the documents are read back with their capitals in lower case;
+    their proofs fail, unless the text had none.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    others = ("doc_id", "source", "lang", "n_chars")
+    changed = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaf = merkle_manifest.leaf_digest(*others, "text")
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(
+        fold_of("doc_id", 3) == 0, merkle_manifest.leaf_digest(*others, changed)).alias("changed_leaf"))
+    manifest = merkle_manifest.build_manifest(rows, group="lang", order="doc_id", leaf="leaf")
+    root = F.lit(manifest.root()).cast("string")
+    siblings = F.flatten(F.transform("proof", lambda step: step["siblings"]))
+    return merkle_manifest.extract_proofs(manifest).select(
+        "row.doc_id", "leaf", "subroot", root.alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        merkle_manifest.fold_proof(F.coalesce("row.changed_leaf", "leaf"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates by two-word shingles, and which one stays."""
     groups = near_duplicates.near_duplicate_groups(
