@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caregap.llm import (
     decontamination, forest_search, language_mixture, license_diagonals, line_chunks, merkle_manifest,
-    near_duplicates, packing, repeated_passages, secret_ledger, toxic_segments,
+    near_duplicates, packing, repeated_passages, secret_ledger, token_alignment, toxic_segments,
+    url_reputation,
 )
-from caregap.llm.common import fold_of, read_table
+from caregap.llm.common import fold_of, read_table, stored
 
 
 def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,25 @@ def manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    aligned = stored(token_alignment.align_tokens(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+    ).select("doc_id", "n_a", "n_b", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias(
+        "groups_sha256"), "links_a", "links_b"), "aligned_tokens")
+    links = F.size("links_a").cast("long")
+    return token_alignment.score_links(aligned, token_alignment.translation_table(aligned)).select(
+        "doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), "n_best", "count_sum",
+        "groups_sha256")
+
+
+def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that fits it, and whether it is allowed or blocked."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_reputation.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "reputation")
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates by two-word shingles, and which one stays."""
     groups = near_duplicates.near_duplicate_groups(
