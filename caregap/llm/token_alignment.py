@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,7 +80,8 @@ class Aligner:
 
     def __init__(self, path_a: str, path_b: str, memory: int = MEMORY) -> None:
         self._sides = (ByteLevelTokenizer(path_a), PieceTokenizer(path_b))
-        self._lengths = [np.array([len(t) for t in side.tokens], np.int64) for side in self._sides]
+        self._lengths = [[len(t) for t in side.tokens] for side in self._sides]
+        self._sizes = [np.array(lengths, np.int64) for lengths in self._lengths]
         self._spaced = [np.array([t.startswith(b" ") for t in side.tokens]) for side in self._sides]
         self._memory = memory
         self._known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
@@ -103,7 +105,7 @@ class Aligner:
             window = a_bytes[i:next_i], b_bytes[j:next_j]
             found = known.get(window)
             if found is None:
-                found = known[window] = self._window(*window)
+                found = known[window] = self._window(ids[0][i // 4:next_i // 4], ids[1][j // 4:next_j // 4])
             groups.append(found[0])
             links.append(found[1])
             i, j = next_i, next_j
@@ -113,7 +115,8 @@ class Aligner:
         """Byte places in the id arrays where windows end, the last one included."""
         starts, at = [], []
         for k, ids in enumerate((a, b)):
-            begins = np.cumsum(self._lengths[k][ids]) - self._lengths[k][ids]
+            sizes = self._sizes[k][ids]
+            begins = np.cumsum(sizes) - sizes
             spaced = np.flatnonzero(self._spaced[k][ids])[1:]  # the first token begins the text
             starts.append(begins[spaced])
             at.append(spaced)
@@ -122,16 +125,27 @@ class Aligner:
         yield from zip((4 * at[0][shared]).tolist(), (4 * at[1][spot[shared]]).tolist())
         yield 4 * len(a), 4 * len(b)
 
-    def _window(self, a_bytes: bytes, b_bytes: bytes) -> tuple[str, bytes]:
-        ids = [np.frombuffer(side, "<u4") for side in (a_bytes, b_bytes)]
-        ends = [np.cumsum(length[i]) for length, i in zip(self._lengths, ids)]
-        _, last_a, last_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        a, b = (i.tolist() for i in ids)
-        groups, i, j = [], 0, 0
-        for next_i, next_j in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
-            i, j = next_i, next_j
-        return ";".join(groups), np.stack([ids[0][last_a], ids[1][last_b]], axis=1).tobytes()
+    def _window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
+        """Groups and links between the ends that both sides of a window share."""
+        length_a, length_b = self._lengths
+        groups, links = [], array("I")
+        i = j = first_i = first_j = 0
+        ahead = length_a[a[0]] - length_b[b[0]]  # bytes by which side a has read further
+        while True:
+            if not ahead:
+                links.extend((a[i], b[j]))
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
+                if i == len(a):
+                    return ";".join(groups), links.tobytes()
+                first_i, first_j = i, j
+                ahead = length_a[a[i]] - length_b[b[j]]
+            elif ahead < 0:
+                i += 1
+                ahead += length_a[a[i]]
+            else:
+                j += 1
+                ahead -= length_b[b[j]]
 
 
 def align_tokens(
