@@ -47,7 +47,7 @@ class WordEncoder:
     encoded once and the first ``memory`` words are remembered.
     """
 
-    def __init__(self, tokenizer_path: str, memory: int = 1_000_000) -> None:
+    def __init__(self, tokenizer_path: str, memory: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

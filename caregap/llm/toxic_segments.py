@@ -43,7 +43,7 @@ class SegmentModel:
     intercept: float = -1.0
 
     def score_words(self, words: list[str], memory: dict[str, float]) -> np.ndarray:
-        if len(memory) > 1_000_000:
+        if len(memory) > 200_000:
             memory.clear()
         for word in set(words).difference(memory):
             memory[word] = next((self.odds[e] for e in evidence_of(word) if e in self.odds), self.other)
@@ -64,27 +64,28 @@ class SegmentModel:
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end exclusive, score), in order.
 
-    Each position enters a stack of candidates once and merges at most once, so
-    the scan is linear; positions without a positive score are skipped over by
-    running totals.
+    Each candidate remembers the nearest one before it that began lower, the only
+    one that could take it in; those between are never looked at again, so the
+    scan is linear.  Positions without a positive score are skipped over by running
+    totals.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total at end
+    # Start, end, total before, total at end, and the nearest candidate that began lower.
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         start, before, after = i, totals[i], totals[i + 1]
-        held = []
-        while found:
-            # A candidate that began higher than this one cannot take it in.
-            if found[-1][2] >= before:
-                held.append(found.pop())
-                continue
-            if found[-1][3] >= after:
+        lower = len(found) - 1
+        while lower >= 0:
+            if found[lower][2] >= before:
+                lower = found[lower][4]
+            elif found[lower][3] >= after:
                 break
-            start, _, before, _ = found.pop()
-            held.clear()
-        found.extend(reversed(held))
-        found.append((start, i + 1, before, after))
-    return [(start, end, float(after - before)) for start, end, before, after in found]
+            else:  # this one and all since then become one segment
+                start, _, before, _, further = found[lower]
+                del found[lower:]
+                lower = further
+        found.append((start, i + 1, before, after, lower))
+    return [(start, end, float(after - before)) for start, end, before, after, _ in found]
 
 
 def fit(
@@ -174,7 +175,7 @@ def _calibrated(model: SegmentModel, examples: DataFrame, share: dict[int, int])
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
                 words = WORD.findall(text.lower())
                 segments = maximal_segments(model.score_words(words, memory))
-                rows.append((label, len(words), sorted((s for *_, s in segments), reverse=True)[:50]))
+                rows.append((label, len(words), [s for *_, s in segments]))
             yield pa.RecordBatch.from_pandas(_frame(rows, ["label", "words", "segments"]), preserve_index=False)
 
     # At most `per_class` rows of a few numbers for each class.
