@@ -9,6 +9,8 @@ session's shared checkpoint location.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from caregap.operators import staging as S
 from caregap.operators.dedup import latest_lines, merge_new_deliveries
 from caregap.operators.geo import nearest_facility
 from caregap.operators.quality import quality_report, split_lines
-from caregap.plans import access, metrics, network, spending
+from caregap.plans import access, coverage, metrics, network, prediction, spending
 from caregap.plans.adhoc import STATE_SCORECARD, adhoc_sql, sql_over_layers
 from caregap.sources import readers as R
 from caregap.plans import layers as L
@@ -609,6 +611,36 @@ def far_from_care_zips_job(spark, data_dir):
     return access.far_from_care_zips(c.marts.zip, nearest)
 
 
+def _located_zips(c: _Context) -> DataFrame:
+    return coverage.located_zips(c.feeds.zip_geo, c.staged.utilization)
+
+
+def facility_service_areas_job(spark, data_dir):
+    """ZIPs and beneficiaries within 50 miles of each facility, and the overlap with others."""
+    c = _Context(spark, data_dir)
+    return coverage.facility_service_areas(c.staged.facilities, _located_zips(c))
+
+
+def plan_new_facilities_job(spark, data_dir):
+    """The next 20 facility sites, each bringing the most beneficiaries into reach."""
+    c = _Context(spark, data_dir)
+    return coverage.plan_new_facilities(c.staged.facilities, _located_zips(c))
+
+
+def predict_access_gaps_job(spark, data_dir, warehouse=None):
+    """Expected providers of every rural ZIP; the test error is written beside the predictions."""
+    c = _Context(spark, data_dir)
+    counts, years = prediction.rural_provider_counts(c.staged.utilization, c.staged.ruca)
+    folder = f"{warehouse or new_run_folder(spark, 'warehouse')}/analytics"
+    predicted = replace_table(
+        prediction.predict_access_gaps(replace_table(counts, f"{folder}/rural_provider_counts"), years),
+        f"{folder}/predicted_access_gaps")
+    errors = replace_table(prediction.prediction_errors(predicted), f"{folder}/access_gap_errors").first()
+    logging.getLogger(__name__).info(
+        "%s ZIPs: squared error %s, repeating the year before %s", *errors)
+    return predicted.select("zip_code", "year", "actual_providers", "predicted_providers", "access_gap")
+
+
 def restatement_impact_job(spark, data_dir):
     """Per data year, what restated deliveries changed against the first delivery."""
     lines = Feeds.from_folder(spark, data_dir).provider_lines

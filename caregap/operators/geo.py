@@ -14,6 +14,8 @@ are checkpointed, so the plan of a round never repeats earlier rounds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,3 +162,41 @@ def nearest_facility(zip_geo: DataFrame, facilities: DataFrame,
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
+
+
+def pairs_within(a: DataFrame, b: DataFrame, miles: float) -> DataFrame:
+    """Every row of ``a`` with every row of ``b`` at most ``miles`` away, as the structs ``a`` and ``b``.
+
+    Both tables have ``latitude`` and ``longitude``; rows without them are left
+    out.  The globe is cut into bands of latitude as high as the radius, and each
+    band into cells at least as wide.  A row of ``a`` looks into the cells that
+    its circle can touch, so distant rows never meet.
+    """
+    radius = miles / EARTH_RADIUS_MILES
+    height = math.degrees(radius)
+    known = "latitude IS NOT NULL AND longitude IS NOT NULL"
+
+    def reach(latitude: Column) -> Column:
+        """Degrees of longitude that a circle around this latitude can span to either side."""
+        share = F.lit(math.sin(radius)) / F.cos(F.radians(latitude))
+        return F.when((F.abs(latitude) + height < 90) & (share < 1), F.degrees(F.asin(share))).otherwise(180.0)
+
+    def cells(band: Column) -> Column:
+        """How many cells a band has: its end nearer to a pole sets their width."""
+        end = F.greatest(F.abs(band * height), F.abs((band + 1) * height))
+        return F.greatest(F.lit(1), F.floor(360 / reach(F.least(end, F.lit(90.0))))).cast("long")
+
+    def cell(longitude: Column, count: Column) -> Column:
+        return F.floor((longitude + 180) / 360 * count)
+
+    band = F.floor(F.col("latitude") / height)
+    left = a.where(known).select(F.struct("*").alias("a"), "latitude", "longitude", F.explode(
+        F.sequence(band - 1, band + 1)).alias("band")).withColumn("n", cells(F.col("band")))
+    side = reach(F.col("latitude")) + 1e-9
+    touched = F.sequence(cell(F.col("longitude") - side, F.col("n")), cell(F.col("longitude") + side, F.col("n")))
+    left = left.select("a", "band", F.explode(F.array_distinct(
+        F.transform(touched, lambda c: F.pmod(c, F.col("n"))))).alias("cell"))
+    right = b.where(known).select(F.struct("*").alias("b"), band.alias("band"), "longitude").select(
+        "b", "band", F.pmod(cell(F.col("longitude"), cells(F.col("band"))), cells(F.col("band"))).alias("cell"))
+    return left.join(right, ["band", "cell"]).select("a", "b").where(haversine_miles(
+        F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")) <= miles)
