@@ -15,9 +15,9 @@ the longest one, whatever the size of the corpus.
 from __future__ import annotations
 
 import json
-import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from pyspark.sql.types import StructType
 MEMORY = 100_000
 #: Rows leave a task once they hold this many characters.
 SLICE = 4_000_000
+#: Rows whose links are looked up at once.
+LOOKED_UP = 500
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -40,24 +42,48 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+#: How byte-level vocabularies of this family split a text before merging bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer file.  It is given the text with a space before it."""
+    """A byte-level BPE tokenizer file, given the text with a space before it.
+
+    Ids are in the order of merges, so they serve as ranks; special tokens are not
+    among them, and their strings in a text are plain text.  Two encoders give the
+    same ids: the faster one fails on white space of a million characters, so the
+    other takes texts above ``LONG``.
+    """
+
+    LONG = 200_000
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        self._path = path
         with open(path, encoding="utf-8") as file:
-            added = {t["id"] for t in json.load(file).get("added_tokens", [])}
+            content = json.load(file)
+        added = {t["id"] for t in content.get("added_tokens", [])}
         alphabet = _byte_alphabet()
-        self.tokens = [b""] * self._tokenizer.get_vocab_size()
-        for token, i in self._tokenizer.get_vocab().items():
-            self.tokens[i] = token.encode() if i in added else bytes(map(alphabet.__getitem__, token))
+        ranks = {bytes(map(alphabet.__getitem__, token)): i
+                 for token, i in content["model"]["vocab"].items() if i not in added}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.tokens[i] = token
+        self._encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _for_long_texts(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        if len(text) > self.LONG:
+            return self._for_long_texts.encode(" " + text, add_special_tokens=False).ids
+        return self._encoding.encode_ordinary(" " + text)
 
 
 class PieceTokenizer:
@@ -83,6 +109,7 @@ class Aligner:
         self._lengths = [[len(t) for t in side.tokens] for side in self._sides]
         self._sizes = [np.array(lengths, np.int64) for lengths in self._lengths]
         self._spaced = [np.array([t.startswith(b" ") for t in side.tokens]) for side in self._sides]
+        self._names = [str(i) for i in range(max(map(len, self._lengths)))]
         self._memory = memory
         self._known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
@@ -128,14 +155,15 @@ class Aligner:
     def _window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
         """Groups and links between the ends that both sides of a window share."""
         length_a, length_b = self._lengths
-        groups, links = [], array("I")
+        names, groups, links = self._names, [], array("I")
         i = j = first_i = first_j = 0
         ahead = length_a[a[0]] - length_b[b[0]]  # bytes by which side a has read further
         while True:
             if not ahead:
                 links.extend((a[i], b[j]))
                 i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
+                groups.append(",".join([names[k] for k in a[first_i:i]]) + "|"
+                              + ",".join([names[k] for k in b[first_j:j]]))
                 if i == len(a):
                     return ";".join(groups), links.tobytes()
                 first_i, first_j = i, j
@@ -211,7 +239,7 @@ def score_links(aligned: DataFrame, table: DataFrame) -> DataFrame:
     schema = StructType([*aligned.schema.fields]).add("n_best", "long").add("count_sum", "long")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, LOOKED_UP) for whole in batches for at in range(0, whole.num_rows, LOOKED_UP)):
             a, b = batch.column("links_a"), batch.column("links_b")
             links = (a.flatten().to_numpy().astype(np.int64) << 32) | b.flatten().to_numpy()
             found = value[:, np.searchsorted(code, links)] if len(code) else np.zeros((2, 0), np.int64)

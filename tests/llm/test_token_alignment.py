@@ -69,3 +69,11 @@ def test_job_equals_a_plain_version(spark, tmp_path, sides):
 def test_empty_table(spark, tmp_path, sides):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert token_alignment_job(spark, str(tmp_path)).collect() == []
+
+
+def test_both_encoders_agree(sides):
+    texts = [text for text in TEXTS if text] + [" " * 1_500_000 + "end", "word \n" * 40_000]
+    for text in texts:
+        whole = sides[0]._for_long_texts.encode(" " + text, add_special_tokens=False).ids
+        assert sides[0].encode(text) == whole
+    assert b"".join(sides[0].tokens[i] for i in sides[0].encode(texts[-1])) == (" " + texts[-1]).encode()
