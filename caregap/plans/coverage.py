@@ -76,5 +76,6 @@ def plan_new_facilities(
         # A mile more than twice the radius, so that rounding leaves no site out.
         changed = near.where(haversine_miles(F.col("a.latitude"), F.col("a.longitude"), *at) <= 2 * miles + 1)
         unchanged = haversine_miles(F.col("site.latitude"), F.col("site.longitude"), *at) > 2 * miles + 1
-        best_sites = best_sites.where(unchanged).union(gains(changed.where(still_open))).checkpoint()
+        # One row per site at most; as one part, so that parts do not add up from site to site.
+        best_sites = best_sites.where(unchanged).union(gains(changed.where(still_open))).coalesce(1).checkpoint()
     return spark.createDataFrame(chosen, SITE_COLUMNS)
