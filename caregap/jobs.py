@@ -18,12 +18,14 @@ from caregap.config import DEFAULT_AS_OF, new_run_folder, shared_work_root
 from caregap.operators import marts as M
 from caregap.operators import staging as S
 from caregap.operators.dedup import latest_lines, merge_new_deliveries
+from caregap.operators.drift import delivery_drift
 from caregap.operators.geo import nearest_facility
 from caregap.operators.quality import quality_report, split_lines
-from caregap.plans import access, coverage, metrics, network, prediction, spending
+from caregap.plans import access, catchment, charges, coverage, metrics, network, prediction, spending
 from caregap.plans.adhoc import STATE_SCORECARD, adhoc_sql, sql_over_layers
 from caregap.sources import readers as R
 from caregap.plans import layers as L
+from caregap.plans.upkeep import maintain_zip_mart
 from caregap.sources.feeds import Feeds
 from caregap.sources.writers import export_csv, replace_table
 
@@ -641,6 +643,44 @@ def predict_access_gaps_job(spark, data_dir, warehouse=None):
     return predicted.select("zip_code", "year", "actual_providers", "predicted_providers", "access_gap")
 
 
+def maintain_zip_mart_job(spark, data_dir, warehouse=None):
+    """Bring the ZIP mart of ``warehouse`` up to date file by file; what each delivery changed."""
+    c = _Context(spark, data_dir)
+    return maintain_zip_mart(c.feeds.provider_lines, c.staged.ruca,
+                             warehouse or new_run_folder(spark, "warehouse"), AS_OF)
+
+
+def floating_catchment_access_job(spark, data_dir):
+    """Providers per 1,000 elderly residents that each ZIP can count on when nearby ZIPs share them."""
+    s = (c := _Context(spark, data_dir)).staged
+    return catchment.floating_catchment_access(c.feeds.zip_geo, s.population, s.utilization)
+
+
+def care_desert_regions_job(spark, data_dir, warehouse=None):
+    """Connected regions of high-priority ZIPs; the region of every ZIP is written as a table."""
+    c = _Context(spark, data_dir)
+    regions = replace_table(
+        catchment.care_desert_zips(c.marts.zip, c.feeds.zip_geo),
+        f"{warehouse or new_run_folder(spark, 'warehouse')}/analytics/care_desert_zips")
+    return catchment.care_desert_regions(
+        regions, c.staged.utilization, nearest_facility(c.feeds.zip_geo, c.staged.facilities))
+
+
+def charge_quantiles_job(spark, data_dir, warehouse=None):
+    """Charges per procedure for each year and, as year 0, all years, from stored summaries."""
+    lines = Feeds.from_folder(spark, data_dir).provider_lines
+    current = latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",)))
+    summaries = replace_table(
+        charges.summarize_charges(current),
+        f"{warehouse or new_run_folder(spark, 'warehouse')}/analytics/charge_summaries")
+    return charges.charge_quantiles(summaries.unionByName(charges.span_of_years(summaries)))
+
+
+def delivery_drift_job(spark, data_dir):
+    """How far every column of each utilization file lies from the file before it."""
+    return delivery_drift(Feeds.from_folder(spark, data_dir).provider_lines)
+
+
 def restatement_impact_job(spark, data_dir):
     """Per data year, what restated deliveries changed against the first delivery."""
     lines = Feeds.from_folder(spark, data_dir).provider_lines

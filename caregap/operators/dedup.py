@@ -64,7 +64,7 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) ->
     shared_work_root(spark)
     new = latest_lines(delivery)
     years = {r["year"] for r in delivery.select("year").distinct().collect()}
-    stored = _read_if_present(spark, table_path, "year int")
+    stored = read_if_present(spark, table_path, "year int")
     held = {r["year"] for r in stored.distinct().collect()} if stored else set()
     touched = years & held
     if not touched:
@@ -92,7 +92,7 @@ def merge_new_deliveries(spark: SparkSession, warehouse: str, staged: DataFrame)
     path = f"{warehouse}/staging/merged_landings"
     landings = staged.groupBy("source_file", "landed_at").agg(
         F.sum(F.pmod(F.xxhash64(*OUTPUT_COLUMNS), F.lit(2**31))).alias("lines_sum"))
-    merged = _read_if_present(spark, path, "source_file string, landed_at timestamp, lines_sum long")
+    merged = read_if_present(spark, path, "source_file string, landed_at timestamp, lines_sum long")
     if merged:
         landings = landings.exceptAll(merged)
     landings = landings.checkpoint()
@@ -105,7 +105,8 @@ def merge_new_deliveries(spark: SparkSession, warehouse: str, staged: DataFrame)
     return current
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:

@@ -94,7 +94,13 @@ def rural_access_gaps(ruca: DataFrame, utilization: DataFrame, as_of=None,
 
     A ZIP seen under two utilization states yields a row for each.
     """
-    by_zip = utilization_by_zip(utilization).withColumnRenamed("state", "_util_state")
+    return zip_mart(ruca, utilization_by_zip(utilization), as_of, classes)
+
+
+def zip_mart(ruca: DataFrame, by_zip: DataFrame, as_of=None,
+             classes: tuple[str, ...] = NON_METRO_CLASSES) -> DataFrame:
+    """The ZIP mart from totals per (ZIP, state) such as ``utilization_by_zip`` gives."""
+    by_zip = by_zip.withColumnRenamed("state", "_util_state")
     zips = ruca.filter(F.col("classification").isin(*classes))
     providers = F.coalesce(F.col("_providers"), F.lit(0)).cast("long")
     return zips.join(by_zip, "zip_code", "left").select(
