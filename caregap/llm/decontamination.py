@@ -15,8 +15,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from caregap.llm.common import id_and_text, stored
 
 
+#: Scripts written without spaces between words; each of their letters counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _shingles(words: str, size: int, join) -> Column:
@@ -40,11 +45,12 @@ def contained_items(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_shared``, ``n_item`` and ``containment`` per leak.
 
-    Words are runs of letters and digits in lower case, so a clause written
-    without spaces is one word.  An item of fewer words than a shingle has one
-    shingle, all its words, and is found wherever they stand in a row; a text
-    without words is never matched.  Repeated documents or items give one row per pair of
-    ids; rows without an id are ignored.
+    Words are runs of letters and digits in lower case; in scripts without
+    spaces, such as Japanese or Thai, every letter is a word.  An item of fewer
+    words than a shingle has one shingle, all its words, and is found wherever
+    they stand in a row; a text without words is never matched.  Repeated
+    documents or items give one row per pair of ids; rows without an id are
+    ignored.
     """
     tests = id_and_text(items, item_id_col, item_text_col).where("doc_id IS NOT NULL").select(
         F.col("doc_id").alias("item_id"), _words(F.col("text")).alias("words")
@@ -66,19 +72,16 @@ def contained_items(
     top = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
     minima = (top - F.ceil(top * min_containment - 1e-9) + 1).cast("int")
     sketches = tests.select(
-        F.explode(F.slice(F.array_sort("hashes"), F.lit(1), minima)).alias("hash")
+        "item_id", F.explode(F.slice(F.array_sort("hashes"), F.lit(1), minima)).alias("hash")
     ).distinct()
 
     texts = id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL")
     words = texts.select("doc_id", _words(F.col("text")).alias("words"))
     held = words.select("doc_id", F.explode(runs(F.xxhash64)).alias("hash"))
-    candidates = stored(held.join(sketches, "hash", "left_semi").distinct(), "leak_candidates")
+    pairs = stored(held.join(sketches, "hash").select("doc_id", "item_id").distinct(), "leak_candidates")
 
-    grams = tests.select("item_id", F.size("grams").alias("n_item"), "hashes", "grams")
-    by_minimum = grams.select("item_id", "n_item", "grams", F.explode("hashes").alias("hash"))
-    pairs = candidates.join(by_minimum.select("item_id", "hash"), "hash").select(
-        "doc_id", "item_id").distinct()
-    wanted = pairs.join(grams.select("item_id", "n_item", "grams"), "item_id").groupBy("doc_id").agg(
+    grams = tests.select("item_id", F.size("grams").alias("n_item"), "grams")
+    wanted = pairs.join(grams, "item_id").groupBy("doc_id").agg(
         F.collect_list(F.struct("item_id", "n_item", "grams")).alias("items"))
     verified = texts.join(wanted, "doc_id").select(
         "doc_id", "items", _words(F.col("text")).alias("words")

@@ -5,7 +5,7 @@ stands in the licence templates.  A match votes for a diagonal: the offset
 between its place in the text and in the template.  The votes of one notice
 fall on one diagonal, or on neighbouring ones where words were added or left
 out; those are merged into spans.  Matches compare the words themselves, and a
-span counts if it covers enough of its template.
+span counts if its matches cover enough different places of its template.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from caregap.llm.common import id_and_text
+from caregap.llm.common import id_and_text, stored
 
 #: ASCII characters that separate words: all but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -75,13 +75,13 @@ def _index(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
 
 def license_spans(
     docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES,
-    max_shift: int = 3, max_gap: int = 8, id_col: str = "doc_id", text_col: str = "text",
+    max_shift: int = 3, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``doc_id``, ``label``, ``start``, ``end`` (words from 0, exclusive) and ``score``.
 
     Templates that must stand in full are found at every place on their own
-    diagonal; for others, diagonals up to ``max_shift`` apart whose matches are
-    at most ``max_gap`` words apart form one span.  Texts without words, null
+    diagonal; for others, the matches of all diagonals up to ``max_shift`` apart
+    count together, each place of the template once.  Texts without words, null
     texts and rows without an id have no spans; rows that repeat an id are
     taken for one text's copies.
     """
@@ -94,24 +94,25 @@ def license_spans(
     ).where("second IS NOT NULL")
     # A few hundred rows, fixed by the templates.
     index = F.broadcast(_index(docs.sparkSession, templates).withColumn("hash", F.xxhash64("first", "second")))
-    votes = pairs.join(index, ["hash", "first", "second"]).groupBy(
-        "doc_id", "label", (F.col("at") - F.col("place")).alias("diagonal")
+    votes = stored(pairs.join(index, ["hash", "first", "second"]).groupBy(
+        "doc_id", "label", (F.col("at") - F.col("place")).cast("long").alias("diagonal")
     ).agg(
-        F.count_distinct("place").alias("votes"), F.min("at").alias("start"), F.max("at").alias("last"),
+        F.collect_set("place").alias("places"), F.min("at").alias("start"), F.max("at").alias("last"),
         F.first("pairs").alias("pairs"), F.first("cover").alias("cover"), F.first("length").alias("length"),
-    )
-
-    whole = votes.where("cover >= 1 AND votes = pairs").select(
-        "doc_id", "label", F.col("diagonal").cast("long").alias("start"),
-        (F.col("diagonal") + F.col("length")).cast("long").alias("end"), F.lit(1.0).alias("score"))
-    order = Window.partitionBy("doc_id", "label").orderBy("start", "diagonal")
-    apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > max_shift) | (
-        F.col("start") - F.lag("last").over(order) > max_gap)
-    spans = votes.where("cover < 1").withColumn(
-        "new", F.coalesce(apart, F.lit(True)).cast("int")
-    ).withColumn("span", F.sum("new").over(order)).groupBy("doc_id", "label", "span").agg(
-        F.min("start").alias("start"), (F.max("last") + 2).alias("end"),
-        F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("score"), F.first("cover").alias("cover"),
+    ), "license_votes")
+
+    whole = votes.where("cover >= 1 AND size(places) = pairs").select(
+        "doc_id", "label", F.col("diagonal").alias("start"),
+        (F.col("diagonal") + F.col("length")).alias("end"), F.lit(1.0).alias("score"))
+    by_diagonal = Window.partitionBy("doc_id", "label").orderBy("diagonal")
+    band = by_diagonal.rangeBetween(0, max_shift)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(band))))
+    verified = votes.where("cover < 1").select(
+        "doc_id", "label", "diagonal", "cover", (covered / F.col("pairs")).alias("score"),
+        F.min("start").over(band).alias("start"), (F.max("last").over(band) + 2).alias("end"),
     ).where("score >= cover")
-    return whole.union(spans.select("doc_id", "label", F.col("start").cast("long"),
-                                    F.col("end").cast("long"), "score"))
+    new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > max_shift, F.lit(True))
+    spans = verified.withColumn("new", new.cast("int")).withColumn("span", F.sum("new").over(by_diagonal)).groupBy(
+        "doc_id", "label", "span").agg(
+        F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"), F.max("score").alias("score"))
+    return whole.union(spans.select("doc_id", "label", "start", "end", "score"))
