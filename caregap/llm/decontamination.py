@@ -15,8 +15,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from caregap.llm.common import id_and_text, stored
 
 
-#: Scripts written without spaces between words; each of their letters counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Letters of scripts written without spaces between words; each counts as a word.
+UNSPACED = (
+    "(["
+    r"\u0E00-\u0EFF"  # Thai, Lao
+    r"\u1000-\u109F"  # Burmese
+    r"\u1780-\u17FF"  # Khmer
+    r"\u3040-\u30FF"  # Japanese syllables
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"  # Chinese characters
+    "])"
+)
 
 
 def _words(text: Column) -> Column:
