@@ -25,6 +25,8 @@ from caregap.plans import access, catchment, charges, coverage, metrics, network
 from caregap.plans.adhoc import STATE_SCORECARD, adhoc_sql, sql_over_layers
 from caregap.sources import readers as R
 from caregap.plans import layers as L
+from caregap.plans.specialties import infer_specialties
+from caregap.plans.star import build_star_schema
 from caregap.plans.upkeep import maintain_zip_mart
 from caregap.sources.feeds import Feeds
 from caregap.sources.writers import export_csv, replace_table
@@ -698,3 +700,18 @@ def provider_charge_index_job(spark, data_dir):
     """Each provider's charges against the usual charges for the same procedures."""
     lines = Feeds.from_folder(spark, data_dir).provider_lines
     return metrics.provider_charge_index(latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",))))
+
+
+def build_star_schema_job(spark, data_dir, warehouse=None):
+    """Current utilization lines as facts and dimensions below ``warehouse``; keys given before stay."""
+    c = _Context(spark, data_dir)
+    warehouse = warehouse or new_run_folder(spark, "warehouse")
+    staged = S.stage_utilization(c.feeds.provider_lines, AS_OF, keep=("landed_at", "source_file"))
+    return build_star_schema(merge_new_deliveries(spark, warehouse, staged), staged, c.staged.ruca,
+                             c.staged.population, c.feeds.zip_geo, warehouse)
+
+
+def infer_specialties_job(spark, data_dir):
+    """A specialty for every provider, from the procedures it bills."""
+    lines = Feeds.from_folder(spark, data_dir).provider_lines
+    return infer_specialties(latest_lines(S.stage_utilization(lines, AS_OF, keep=("landed_at",))))
