@@ -96,6 +96,13 @@ def test_large_companies_lose_few_links(spark, monkeypatch):
     assert pairs and all(n <= near_duplicates.BANDS * docs for n, docs in pairs)
 
 
+def test_large_companies_lose_no_link(spark, monkeypatch):
+    table = _table(spark, _versions(400, 8))
+    exact = near_duplicates.near_duplicate_groups(table, 80, 2).collect()
+    monkeypatch.setattr(near_duplicates, "COMPANY", 5)
+    assert sorted(near_duplicates.near_duplicate_groups(table, 80, 2).collect()) == sorted(exact)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (5, 5)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
