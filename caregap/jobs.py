@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.config import DEFAULT_AS_OF, new_run_folder, shared_work_root
+from caregap.config import DEFAULT_AS_OF, new_run_folder
 from caregap.operators import marts as M
 from caregap.operators import staging as S
 from caregap.operators.dedup import latest_lines, merge_new_deliveries
@@ -496,9 +496,9 @@ def latest_utilization_lines_job(spark, data_dir, warehouse=None):
 def quarantine_utilization_job(spark, data_dir, warehouse=None):
     """Lines that break a quality rule, with their reasons; both parts are written as tables."""
     f = Feeds.from_folder(spark, data_dir)
-    shared_work_root(spark)
     folder = f"{warehouse or new_run_folder(spark, 'warehouse')}/staging"
-    judged = split_lines(f.provider_lines, f.zip_geo, f.state_dim).checkpoint()
+    judged = replace_table(split_lines(f.provider_lines, f.zip_geo, f.state_dim),
+                           f"{new_run_folder(spark, 'judged_lines')}/lines")
     replace_table(judged.where("size(reasons) = 0").drop("reasons"), f"{folder}/accepted_lines")
     return replace_table(judged.where("size(reasons) > 0"), f"{folder}/quarantined_lines").select(
         "Rndrng_NPI", "HCPCS_Cd", "Rndrng_Prvdr_State_Abrvtn", "Rndrng_Prvdr_Zip5", "source_file",

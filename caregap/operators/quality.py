@@ -112,17 +112,23 @@ def quality_report(provider_lines: DataFrame, ruca_zips: DataFrame,
 def split_lines(provider_lines: DataFrame, zip_geo: DataFrame, state_dim: DataFrame) -> DataFrame:
     """Every line with ``reasons``: the sorted names of the rules it breaks.
 
-    Of equal lines one copy is free of ``repeated_rows``.  Copies are counted per
-    input partition first, so a line repeated very often is never gathered whole:
-    only one row per partition that holds it meets in a task.
+    Of equal lines one copy is free of ``repeated_rows``.  Lines are first counted by
+    digest, so only those that repeat are grouped by all their columns.  Their copies
+    are counted per partition first, so a line repeated very often is never gathered
+    whole: only one row per partition that holds it meets in a task.
     """
-    columns = provider_lines.columns
-    counted = provider_lines.withColumn("_part", F.spark_partition_id()).groupBy(*columns, "_part").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    counted = flag_lines(counted, columns, zip_geo, state_dim)
-    same = Window.partitionBy("_row_a", "_row_b").orderBy("_part")
+    columns, digest = provider_lines.columns, ["_row_a", "_row_b"]
+    repeated = provider_lines.select(*row_digest(columns)).groupBy(*digest).agg(
+        F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(*digest)
+    flagged = flag_lines(provider_lines, columns, zip_geo, state_dim)
+    broken = [F.when(F.col(r), F.lit(r)) for r in LINE_RULES]
+    single = flagged.join(repeated, digest, "left_anti").select(
+        *columns, F.array_sort(F.array_compact(F.array(*broken))).alias("reasons"))
+
+    counted = flagged.join(repeated, digest, "left_semi").withColumn("_part", F.spark_partition_id()).groupBy(
+        *columns, *digest, *LINE_RULES, "_part").agg(F.count(F.lit(1)).alias("_copies"))
+    same = Window.partitionBy(*digest).orderBy("_part")
     copies = counted.withColumn("_group", F.row_number().over(same)).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-    broken = [F.when(F.col(r), F.lit(r)) for r in LINE_RULES]
     broken.append(F.when((F.col("_group") > 1) | (F.col("_copy") > 1), F.lit("repeated_rows")))
-    return copies.select(*columns, F.array_sort(F.array_compact(F.array(*broken))).alias("reasons"))
+    return single.union(copies.select(*columns, F.array_sort(F.array_compact(F.array(*broken))).alias("reasons")))

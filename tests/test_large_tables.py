@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from caregap.operators import components
+from caregap.operators.quality import split_lines
+from caregap.sources.feeds import Feeds
 from caregap.streaming.utilization import stage_utilization_stream
 
 
@@ -19,3 +21,10 @@ def test_components_broadcast_no_links(spark, monkeypatch):
     links = spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert components.connected_components(links).where("component = 0").count() == 51
     assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_only_repeated_lines_are_grouped_whole(spark, sf0001):
+    f = Feeds.from_folder(spark, sf0001)
+    plan = split_lines(f.provider_lines, f.zip_geo, f.state_dim)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan[plan.index("Aggregate [Rndrng_NPI"):]
+    assert "Join LeftSemi" in grouped
