@@ -16,22 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from caregap.operators.staging import stage_utilization
 from caregap.sources.schemas import PROVIDER_LINES
 
+#: Size of the files that one batch takes.
+BATCH_BYTES = 4 << 30
+
 
 def start_utilization_stream(spark: SparkSession, landing: str, table_path: str,
-                             checkpoint: str, as_of=None, files_per_batch: int = 1,
+                             checkpoint: str, as_of=None, files_per_batch: int | None = None,
                              available_now: bool = True):
     """Start the staging stream and return the running query.
 
     ``landing`` is a path or glob of delivered Parquet files; files are taken
-    oldest first.  With ``available_now`` the query processes everything
-    present in batches of ``files_per_batch`` files and then stops; without
-    it, it keeps polling for new deliveries.
+    oldest first, ``files_per_batch`` at a time or, without that, as many as
+    ``BATCH_BYTES`` hold, so that one batch keeps a cluster busy however a
+    delivery is split into files.  With ``available_now`` the query processes
+    everything present and then stops; without it, it keeps polling for new
+    deliveries.
     """
-    lines = (
-        spark.readStream.schema(PROVIDER_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    lines = spark.readStream.schema(PROVIDER_LINES).option(*limit).parquet(landing)
     staged = stage_utilization(lines, as_of)
     writer = (
         staged.writeStream.format("parquet")
@@ -45,7 +47,7 @@ def start_utilization_stream(spark: SparkSession, landing: str, table_path: str,
 
 
 def stage_utilization_stream(spark: SparkSession, landing: str, table_path: str,
-                             checkpoint: str, as_of=None, files_per_batch: int = 1) -> DataFrame:
+                             checkpoint: str, as_of=None, files_per_batch: int | None = None) -> DataFrame:
     """Process every delivery present now, then return the staging table."""
     query = start_utilization_stream(spark, landing, table_path, checkpoint, as_of,
                                      files_per_batch, available_now=True)

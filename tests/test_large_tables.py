@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
 from caregap.operators import components
 from caregap.operators.quality import split_lines
+from caregap.operators.staging import stage_utilization
 from caregap.sources.feeds import Feeds
 from caregap.streaming.utilization import stage_utilization_stream
 
@@ -28,3 +32,12 @@ def test_only_repeated_lines_are_grouped_whole(spark, sf0001):
     plan = split_lines(f.provider_lines, f.zip_geo, f.state_dim)._jdf.queryExecution().optimizedPlan().toString()
     grouped = plan[plan.index("Aggregate [Rndrng_NPI"):]
     assert "Join LeftSemi" in grouped
+
+
+def test_one_batch_takes_many_small_files(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="caregap-stream-")
+    lines = Feeds.from_folder(spark, sf0001).provider_lines
+    lines.repartition(5).write.parquet(f"{root}/landing")
+    staged = stage_utilization_stream(spark, f"{root}/landing/*.parquet", f"{root}/table", f"{root}/checkpoint")
+    assert staged.count() == stage_utilization(lines).count()
+    assert [name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()] == ["0"]
