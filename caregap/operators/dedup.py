@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.config import shared_work_root
+from caregap.sources.writers import folders_kept_open
 
 LINE_KEY = ("npi", "hcpcs_code", "year", "state", "zip_code")
 _RANKED = ("landed_at", "service_count", "submitted_charge", "allowed_amount")
@@ -43,10 +44,11 @@ def _year_filter(years: set) -> F.Column:
 
 def _write_years(df: DataFrame, table_path: str) -> None:
     """Replace only the ``year`` partitions present in ``df`` (dynamic overwrite)."""
-    (
-        df.write.partitionBy("year").mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").parquet(table_path)
-    )
+    with folders_kept_open(df.sparkSession):
+        (
+            df.write.partitionBy("year").mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").parquet(table_path)
+        )
 
 
 def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) -> DataFrame:

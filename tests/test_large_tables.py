@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from caregap.operators import components
 from caregap.operators.quality import split_lines
 from caregap.operators.staging import stage_utilization
 from caregap.sources.feeds import Feeds
+from caregap.sources.writers import OPEN_FOLDERS, replace_table
 from caregap.streaming.utilization import stage_utilization_stream
 
 
@@ -41,3 +42,18 @@ def test_one_batch_takes_many_small_files(spark, sf0001):
     staged = stage_utilization_stream(spark, f"{root}/landing/*.parquet", f"{root}/table", f"{root}/checkpoint")
     assert staged.count() == stage_utilization(lines).count()
     assert [name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_rows_are_not_sorted_by_folder(spark, monkeypatch):
+    limits, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        limits.append(int(spark.conf.get(OPEN_FOLDERS, "0")))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # More folders than files that are kept open.
+    rows = spark.range(2000).select("id", (F.col("id") % 40).cast("int").alias("year"))
+    path = os.path.join(tempfile.mkdtemp(prefix="caregap-folders-"), "table")
+    assert sorted(replace_table(rows, path, ("year",)).collect()) == sorted(rows.collect())
+    assert limits == [16] and int(spark.conf.get(OPEN_FOLDERS, "0")) == 0
