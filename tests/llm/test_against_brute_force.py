@@ -103,6 +103,19 @@ def test_large_companies_lose_no_link(spark, monkeypatch):
     assert sorted(near_duplicates.near_duplicate_groups(table, 80, 2).collect()) == sorted(exact)
 
 
+def test_the_search_by_differences_pairs_few_documents_that_are_not_similar(spark, monkeypatch):
+    texts, pairs, search = _versions(300, 5), [], near_duplicates._sharing_differences
+
+    def counted(compared, percent):
+        found = search(compared, percent)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_sharing_differences", counted)
+    near_duplicates.near_duplicate_groups(_table(spark, texts), 80, 5).collect()
+    assert len(pairs) == 1 and pairs[0] <= 2 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201), (5, 5)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
