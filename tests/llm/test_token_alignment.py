@@ -6,8 +6,10 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from caregap.llm.common import BATCH_ROWS, stored
 from caregap.llm.jobs import token_alignment_job, tokenizer_file
 from caregap.llm.token_alignment import ByteLevelTokenizer, PieceTokenizer
 
@@ -77,3 +79,14 @@ def test_both_encoders_agree(sides):
         whole = sides[0]._for_long_texts.encode(" " + text, add_special_tokens=False).ids
         assert sides[0].encode(text) == whole
     assert b"".join(sides[0].tokens[i] for i in sides[0].encode(texts[-1])) == (" " + texts[-1]).encode()
+
+
+def test_long_rows_reach_python_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"id": [batch.num_rows]})
+
+    before = spark.conf.get(BATCH_ROWS)
+    rows = spark.range(0, 1_000, 1, 2).mapInArrow(sizes, "id long")
+    assert {r["id"] for r in stored(rows, "batch_sizes", batch_rows=100).collect()} == {100}
+    assert spark.conf.get(BATCH_ROWS) == before
