@@ -65,10 +65,10 @@ def merge_delivery(spark: SparkSession, table_path: str, delivery: DataFrame) ->
     """
     shared_work_root(spark)
     new = latest_lines(delivery)
-    years = {r["year"] for r in delivery.select("year").distinct().collect()}
     stored = read_if_present(spark, table_path, "year int")
     held = {r["year"] for r in stored.distinct().collect()} if stored else set()
-    touched = years & held
+    # A first delivery touches no year, so it is not read for its years.
+    touched = held & {r["year"] for r in delivery.select("year").distinct().collect()} if held else held
     if not touched:
         _write_years(new, table_path)
     else:

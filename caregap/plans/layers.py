@@ -113,10 +113,10 @@ def table_path(warehouse: str, layer: str, name: str) -> str:
 
 
 # Tables laid out in folders by a column, for partition pruning.
-PARTITIONED_BY = {"medicare_utilization": ("year",)}
+PARTITIONED_BY = {"medicare_utilization": ("year",), "fact_utilization": ("year",)}
 
 
-def _write_layer(tables: dict[str, DataFrame], warehouse: str, layer: str) -> dict[str, DataFrame]:
+def write_layer(tables: dict[str, DataFrame], warehouse: str, layer: str) -> dict[str, DataFrame]:
     """Write a layer's tables as concurrent Spark jobs and return them read back.
 
     The tables of one layer do not depend on each other, so their writes are
@@ -158,7 +158,7 @@ def load_raw_layer(feeds: Feeds, warehouse: str, as_of=None) -> dict[str, DataFr
         "census_population": stamp_load(feeds.county_population, as_of),
         "va_expenditures": stamp_load(feeds.county_spending, as_of),
     }
-    return _write_layer(sources, warehouse, "raw")
+    return write_layer(sources, warehouse, "raw")
 
 
 def build_staging_layer(raw: dict[str, DataFrame], state_dim: DataFrame, warehouse: str,
@@ -177,7 +177,7 @@ def build_staging_layer(raw: dict[str, DataFrame], state_dim: DataFrame, warehou
         "medicare_utilization": S.stage_utilization(raw["medicare_providers"], as_of),
         "va_spending": S.stage_spending(raw["va_expenditures"], state_dim, as_of),
     }
-    return _write_layer(tables, warehouse, "staging")
+    return write_layer(tables, warehouse, "staging")
 
 
 def build_marts_layer(staging: dict[str, DataFrame], zip_geo: DataFrame, warehouse: str,
@@ -193,7 +193,7 @@ def build_marts_layer(staging: dict[str, DataFrame], zip_geo: DataFrame, warehou
         "provider_network_summary": m.county, "rural_access_gaps": m.zip,
         "provider_service_patterns": m.provider, "spending_by_region": m.state,
     }
-    return _write_layer(tables, warehouse, "analytics")
+    return write_layer(tables, warehouse, "analytics")
 
 
 def stored_marts(spark: SparkSession, warehouse: str) -> Marts:

@@ -12,13 +12,13 @@ Below ``<warehouse>/star``:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from caregap.operators.dedup import read_if_present
-from caregap.plans.layers import row_counts
-from caregap.sources.writers import replace_table
+from caregap.plans.layers import row_counts, write_layer
 
 MEASURES = ("year", "service_count", "beneficiary_count", "submitted_charge", "allowed_amount")
 MEMBERS = {"provider": ("npi",), "procedure": ("hcpcs_code",), "place": ("state", "zip_code")}
@@ -60,9 +60,10 @@ def build_star_schema(current: DataFrame, staged: DataFrame, ruca: DataFrame, po
     attribute the greatest is taken.  Null codes, states and ZIPs are members of
     their own; a place's attributes are null where its ZIP or county is unknown.
     """
-    folder = f"{warehouse}/star"
-    keys = {name: keep_keys(current.select(*columns), f"{folder}/keys/{name}", f"{name}_key")
-            for name, columns in MEMBERS.items()}
+    with ThreadPoolExecutor(len(MEMBERS)) as pool:
+        given = {name: pool.submit(keep_keys, current.select(*columns), f"{warehouse}/star/keys/{name}", f"{name}_key")
+                 for name, columns in MEMBERS.items()}
+        keys = {name: table.result() for name, table in given.items()}
     counties = zip_geo.select("zip_code", "county_fips").join(
         _any_of(population, "county_fips", "county_name"), "county_fips", "left")
     attributes = {
@@ -75,14 +76,12 @@ def build_star_schema(current: DataFrame, staged: DataFrame, ruca: DataFrame, po
         member = MEMBERS[name][-1]
         described = keys[name].join(rows.withColumnRenamed(member, "_member"),
                                     F.col(member).eqNullSafe(F.col("_member")), "left").drop("_member")
-        tables[f"dim_{name}"] = replace_table(
-            described.select(f"{name}_key", *MEMBERS[name], *[c for c in rows.columns if c != member]),
-            f"{folder}/dim_{name}")
+        tables[f"dim_{name}"] = described.select(
+            f"{name}_key", *MEMBERS[name], *[c for c in rows.columns if c != member])
 
     facts = current
     for name, columns in MEMBERS.items():
         facts = facts.join(keys[name], _equal(facts, keys[name], columns)).select(
             *[facts[c] for c in facts.columns], f"{name}_key")
-    tables["fact_utilization"] = replace_table(
-        facts.select(*[f"{name}_key" for name in MEMBERS], *MEASURES), f"{folder}/fact_utilization", ("year",))
-    return row_counts(current.sparkSession, tables)
+    tables["fact_utilization"] = facts.select(*[f"{name}_key" for name in MEMBERS], *MEASURES)
+    return row_counts(current.sparkSession, write_layer(tables, warehouse, "star"))

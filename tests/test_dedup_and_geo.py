@@ -125,3 +125,16 @@ def test_nearest_facility_with_clustered_sites(spark):
     for z, (d, f) in want.items():
         assert abs(got[z][0] - d) < 1e-6 and got[z][1] == f, (z, got[z], (d, f))
     assert got["99999"][1] == "C000"
+
+
+def test_a_first_delivery_is_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([_line(str(i), 2020 + i % 2, 2024, 10) for i in range(20)], LINE_SCHEMA)
+    assert merge_delivery(spark, f"{tmp_path}/lines", lines.mapInArrow(count, lines.schema)).count() == 20
+    assert read.value == 20
