@@ -219,3 +219,35 @@ def test_a_missing_table_stops_a_refresh_before_it_writes(spark, tmp_path):
     with pytest.raises(MissingFeedError, match="zip_geo"):
         layers.refresh_layers(spark, Feeds(spark, str(landing)), str(tmp_path / "warehouse"))
     assert not (tmp_path / "warehouse").exists()
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_only_large_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path, monkeypatch, end):
+    plain = [f'Ohio,"A ""{i}"", B",1,{i}' for i in range(400)]
+    extra = {
+        "plain": [],
+        "break": ['Ohio,"first', 'second",1,7'],
+        "doubled": ['Ohio,"""first"",', '""second""",1,7'],
+        "stray": ['5" pipe,"first', 'second",1,7'],
+        "return": ['Ohio,"first\rsecond",1,7'],
+        "spaces": ["  "],
+    }
+    for name, lines in extra.items():
+        text = end.join(["state,county,expenditure_amount,fiscal_year", *plain, *lines, *plain])
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+
+    def read():
+        rows = R.read_csv_text(spark, f"{tmp_path}/*.csv", schemas.COUNTY_SPENDING, line_breaks=True, source=True)
+        return rows.withColumn("task", F.spark_partition_id()).collect()
+
+    whole = read()
+    monkeypatch.setattr(R, "WHOLE_FILE_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        found = read()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(whole) == 800 * 6 + 5
+    assert sorted(str(r[:-1]) for r in found) == sorted(str(r[:-1]) for r in whole)
+    tasks = {name: len({r["task"] for r in found if r["source"].endswith(f"/{name}.csv")}) for name in extra}
+    assert tasks.pop("plain") > 3 and set(tasks.values()) == {1}
